@@ -32,7 +32,7 @@ from dimforge.operators.events import counted_events, event_rejects, first_last_
 from dimforge.plans.stored import ACTIVITY_BITMAPS, USERS_CUMULATED
 from dimforge.functions.timefmt import parse_event_time
 from dimforge.sources.readers import read_table
-from dimforge.sources.tables import latest_partition, read_stored, write_partitions
+from dimforge.sources.tables import latest_partition, read_stored, try_read_stored, write_partitions
 from dimforge.workspace import new_location
 
 # The snapshot day of the activity-bitmap reports and the month they cover.
@@ -115,7 +115,11 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 # --- users_cumulated ----------------------------------------------------------
 
 def _stored_snapshot(spark: SparkSession, table: str, day: dt.date) -> DataFrame:
-    return read_stored(spark, table, USERS_CUMULATED).where(F.col("date") == F.lit(day))
+    """The stored snapshot of ``day`` (empty when nothing is stored yet)."""
+    stored = try_read_stored(spark, table, USERS_CUMULATED)
+    if stored is None:
+        return spark.createDataFrame([], USERS_CUMULATED)
+    return stored.where(F.col("date") == F.lit(day))
 
 
 def build_users_cumulated(

@@ -28,13 +28,13 @@ from dimforge.plans.stored import ARRAY_METRICS
 from dimforge.sources.tables import latest_partition, read_stored, try_read_stored, write_partitions
 from dimforge.workspace import new_location
 
-from pyspark.sql.types import StructType
+from dimforge.sources.schemas import DATE, table
 
 METRIC = "site_hits"
 ONE_DAY = dt.timedelta(days=1)
 MAX_MONTH_DAYS = 31
 # Layout of the table of days already applied by the daily upsert loop.
-_PROGRESS = StructType.fromDDL("day DATE")
+_PROGRESS = table(("day", DATE))
 
 
 def site_hit_counts(events_df: DataFrame, first_day=None, last_day=None) -> DataFrame:
@@ -112,12 +112,11 @@ def loop_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, pr
     first, last = active_day_bounds(events_df)
     if first is None:
         return
-    done = latest_partition(spark, progress, _PROGRESS, "day")
+    done = latest_partition(spark, progress, _PROGRESS, "day")  # last applied day
     day = first if done is None else done + ONE_DAY
     while day <= last:
         step_array_metrics(spark, events_df, table, day)
-        marker = spark.createDataFrame([(day,)], _PROGRESS)
-        write_partitions(marker, progress, ["day"])
+        spark.createDataFrame([(day,)], _PROGRESS).write.mode("append").parquet(progress)
         day += ONE_DAY
 
 
