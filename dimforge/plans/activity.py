@@ -122,6 +122,12 @@ def _stored_snapshot(spark: SparkSession, table: str, day: dt.date) -> DataFrame
     return stored.where(F.col("date") == F.lit(day))
 
 
+def pair_bounds(pairs: DataFrame, day: str = "date_active") -> tuple[dt.date | None, dt.date | None]:
+    """Earliest and latest day of distinct (user, day) pairs."""
+    row = pairs.agg(F.min(day), F.max(day)).first()
+    return row[0], row[1]
+
+
 def build_users_cumulated(
     spark: SparkSession,
     events_df: DataFrame,
@@ -132,27 +138,31 @@ def build_users_cumulated(
 ) -> dt.date | None:
     """Backfill ``users_cumulated`` at ``table`` (partitioned by ``date``).
 
-    Snapshots are written ``days_per_job`` days at a time; each job reads
-    only its own days of events plus the stored snapshot of the day before.
-    After a stop the build resumes at the last stored day, which is rewritten
-    in case its write was cut short, so finished days are never redone.
-    Returns the last day written.
+    The event log is scanned once: its distinct (user, day) pairs, far fewer
+    than events, are persisted and feed both the day bounds and the jobs.
+    Snapshots are written ``days_per_job`` days at a time, each job starting
+    from the stored snapshot of the day before.  After a stop the build
+    resumes at the last stored day, which is rewritten in case its write was
+    cut short, so finished days are never redone.  Returns the last day
+    written.
     """
-    first, last = active_day_bounds(events_df)
-    if first is None:
-        return None
-    last = min(last, through) if through else last
-    stored = latest_partition(spark, table, USERS_CUMULATED, "date")
-    start = first if stored is None or stored < first else min(stored, last)
-    while start <= last:
-        end = min(start + dt.timedelta(days=days_per_job - 1), last)
-        previous = _stored_snapshot(spark, table, start - ONE_DAY) if start > first else None
-        rows = datelist_snapshots(
-            active_pairs(events_df, start, end), start, end, previous=previous
-        )
-        write_partitions(rows, table, ["date"], spread_by=["user_id"])
-        start = end + ONE_DAY
-    return last
+    pairs = active_pairs(events_df).persist()
+    try:
+        first, last = pair_bounds(pairs)
+        if first is None:
+            return None
+        last = min(last, through) if through else last
+        stored = latest_partition(spark, table, USERS_CUMULATED, "date")
+        start = first if stored is None or stored < first else min(stored, last)
+        while start <= last:
+            end = min(start + dt.timedelta(days=days_per_job - 1), last)
+            previous = _stored_snapshot(spark, table, start - ONE_DAY) if start > first else None
+            rows = datelist_snapshots(pairs, start, end, previous=previous)
+            write_partitions(rows, table, ["date"], spread_by=["user_id"])
+            start = end + ONE_DAY
+        return last
+    finally:
+        pairs.unpersist()
 
 
 def users_cumulated_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -175,15 +185,18 @@ def users_cumulated_step(spark: SparkSession, data_dir: str, table: str | None =
     """The snapshot of the last day, made by one daily step from the day before."""
     table = table or new_location(spark, "users_cumulated")
     ev = events(spark, data_dir)
-    _, last = active_day_bounds(ev)
-    _seed_snapshot(spark, ev, table, last - ONE_DAY)
+    pairs = active_pairs(ev).persist()
+    _, last = pair_bounds(pairs)
+    seed_snapshot(pairs, table, last - ONE_DAY)
+    pairs.unpersist()
     step_users_cumulated(spark, ev, table, last)
     return _stored_snapshot(spark, table, last)
 
 
-def _seed_snapshot(spark: SparkSession, events_df: DataFrame, table: str, day: dt.date) -> None:
-    """Store the snapshot of ``day`` alone (the state a daily step starts from)."""
-    rows = datelist_latest(active_pairs(events_df, None, day), day)
+def seed_snapshot(pairs: DataFrame, table: str, day: dt.date) -> None:
+    """Store the snapshot of ``day`` alone (the state a daily step starts from)
+    from distinct (user_id as text, date_active) pairs."""
+    rows = datelist_latest(pairs, day)
     write_partitions(rows.select(*USERS_CUMULATED.fieldNames()), table, ["date"])
 
 
@@ -209,9 +222,9 @@ def users_cumulated_loop(spark: SparkSession, data_dir: str, table: str | None =
 
 def users_cumulated_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current list of active dates, as of the last day of data."""
-    ev = events(spark, data_dir)
-    _, last = active_day_bounds(ev)
-    return datelist_latest(active_pairs(ev), last)
+    pairs = active_pairs(events(spark, data_dir)).persist()
+    _, last = pair_bounds(pairs)
+    return datelist_latest(pairs, last)
 
 
 def restate_users_cumulated(spark: SparkSession, events_df: DataFrame, table: str, from_day: dt.date) -> dt.date:

@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.tables import conform_schema
 from dimforge.functions.tiers import SCORING_CLASSES
+from dimforge.operators.metric_arrays import metric_array_backfill
 from dimforge.plans.activity import (
     BITMAP_COLUMNS,
     ONE_DAY,
-    _seed_snapshot,
     _stored_snapshot,
-    active_day_bounds,
     bitmap_report,
     events,
+    seed_snapshot,
     step_users_cumulated,
 )
 from dimforge.plans.players import snapshots
-from dimforge.plans.site_hits import build_array_metrics, step_array_metrics
+from dimforge.plans.site_hits import METRIC, site_hit_counts, step_array_metrics
 from dimforge.plans.stored import ACTIVITY_BITMAPS, PLAYER_SNAPSHOTS
 from dimforge.sources.tables import read_stored, write_partitions
 from dimforge.workspace import new_location
@@ -61,10 +61,14 @@ def daily_activity_refresh(spark: SparkSession, data_dir: str, root: str | None
         "bitmaps_table": f"{root}/activity_bitmaps",
     }
     ev = events(spark, data_dir)
-    first, last = active_day_bounds(ev)
+    counts = site_hit_counts(ev).persist()
+    first, last = counts.agg(F.min("date"), F.max("date")).first()
     if last > first:
-        _seed_snapshot(spark, ev, tables["users_table"], last - ONE_DAY)
-        build_array_metrics(spark, ev, tables["metrics_table"], last - ONE_DAY)
+        pairs = counts.select(F.col("user_id").cast("string").alias("user_id"), F.col("date").alias("date_active"))
+        seed_snapshot(pairs, tables["users_table"], last - ONE_DAY)
+        seed = metric_array_backfill(counts, last - ONE_DAY, METRIC)
+        write_partitions(seed, tables["metrics_table"], ["month_start", "metric_name"])
+    counts.unpersist()
     refresh_day(spark, ev, last, **tables)
     stored = read_stored(spark, tables["bitmaps_table"], ACTIVITY_BITMAPS)
     return stored.where(F.col("date") == F.lit(last)).select(*BITMAP_COLUMNS)

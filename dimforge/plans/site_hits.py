@@ -49,9 +49,11 @@ def daily_site_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) -> DataFrame:
     """The monthly site-hit arrays through ``last_day`` (default: last day of data)."""
+    counts = site_hit_counts(events_df, None, last_day)
     if last_day is None:
-        _, last_day = active_day_bounds(events_df)
-    return metric_array_backfill(site_hit_counts(events_df, None, last_day), last_day, METRIC)
+        counts = counts.persist()
+        last_day = counts.agg(F.max("date")).first()[0]
+    return metric_array_backfill(counts, last_day, METRIC)
 
 
 def build_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, last_day: dt.date | None = None) -> None:
