@@ -221,10 +221,19 @@ def users_cumulated_loop(spark: SparkSession, data_dir: str, table: str | None =
 
 
 def users_cumulated_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current list of active dates, as of the last day of data."""
-    pairs = active_pairs(events(spark, data_dir)).persist()
-    _, last = pair_bounds(pairs)
-    return datelist_latest(pairs, last)
+    """Each user's current list of active dates, as of the last day of data.
+
+    The per-user lists are built in one pass and stored in the checkpoint
+    folder; the last day is then read from their heads, not from the events.
+    """
+    lists = (
+        active_pairs(events(spark, data_dir))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("date_active"), asc=False).alias("dates_active"))
+        .checkpoint()
+    )
+    last = lists.agg(F.max(F.element_at("dates_active", 1))).first()[0]
+    return lists.withColumn("date", F.lit(last))
 
 
 def restate_users_cumulated(spark: SparkSession, events_df: DataFrame, table: str, from_day: dt.date) -> dt.date:

@@ -48,10 +48,14 @@ def daily_site_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) -> DataFrame:
-    """The monthly site-hit arrays through ``last_day`` (default: last day of data)."""
+    """The monthly site-hit arrays through ``last_day`` (default: last day of data).
+
+    Without ``last_day`` the daily counts are stored in the checkpoint folder
+    first, so the last day and the arrays come from one scan of the events.
+    """
     counts = site_hit_counts(events_df, None, last_day)
     if last_day is None:
-        counts = counts.persist()
+        counts = counts.checkpoint()
         last_day = counts.agg(F.max("date")).first()[0]
     return metric_array_backfill(counts, last_day, METRIC)
 
