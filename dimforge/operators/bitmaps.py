@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.bits import (
@@ -29,7 +29,7 @@ ACTIVITY_WINDOWS = {"dim_active_daily": 1, "dim_active_weekly": 7, "dim_active_m
 
 def activity_bitmap(
     snapshot: DataFrame,
-    snapshot_date: dt.date,
+    snapshot_date: dt.date | Column,
     *,
     list_col: str = "dates_active",
     width: int = 32,
@@ -40,14 +40,16 @@ def activity_bitmap(
 
     An active day of age ``k`` (days before ``snapshot_date``) sets bit
     ``width - 1 - (k - first_age)``, so the most significant bit is age
-    ``first_age``.  ``since`` ignores active days before that date.
+    ``first_age``.  ``snapshot_date`` is a date or a date column (one
+    snapshot day per row).  ``since`` ignores active days before that date.
     ``active_days`` counts the set bits and ``active_age_sum`` sums the ages
     behind them.
     """
     days = F.col(list_col)
     if since is not None:
         days = F.filter(days, lambda d: d >= F.lit(since))
-    age_list = ages(days, F.lit(snapshot_date))
+    snap = snapshot_date if isinstance(snapshot_date, Column) else F.lit(snapshot_date)
+    age_list = ages(days, snap)
     top = width - 1 + first_age
     in_bits = F.filter(age_list, lambda k: (k >= first_age) & (k <= top))
     return (

@@ -302,3 +302,27 @@ def recent_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recent-activity patterns of the snapshot (ages under ten)."""
     snap = snapshot_on(events(spark, data_dir), SNAPSHOT_DATE)
     return recent_activity(snap, SNAPSHOT_DATE, MONTH_FIRST, MONTH_LAST)
+
+
+def user_activity_bitmap_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32-bit bitmap and flags of every user on every day of the log.
+
+    One row per user and day from the user's first active day to the last
+    day of data: the churn view over the whole history, each day's activity
+    of the past 32 days packed into one integer.  Each row is cut from the
+    user's collected days, so no day's events are read twice.
+    """
+    pairs = active_pairs(events(spark, data_dir))
+    last = pairs.agg(F.max("date_active")).first()[0]
+    per_user = pairs.groupBy("user_id").agg(
+        F.collect_list("date_active").alias("_days"), F.min("date_active").alias("_first")
+    )
+    rows = per_user.withColumn("date", F.explode(F.sequence("_first", F.lit(last))))
+    recent = rows.select(
+        "user_id",
+        "date",
+        F.filter(
+            "_days", lambda d: (d <= F.col("date")) & (d >= F.date_sub(F.col("date"), 31))
+        ).alias("dates_active"),
+    )
+    return activity_flags(activity_bitmap(recent, F.col("date"))).select("date", *BITMAP_COLUMNS)
