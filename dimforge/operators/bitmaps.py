@@ -75,7 +75,7 @@ def activity_flags(
     )
 
 
-def reference_bitmap(
+def month_bounded_bitmap(
     snapshot: DataFrame,
     snapshot_date: dt.date,
     since: dt.date,
@@ -87,7 +87,7 @@ def reference_bitmap(
     Only active days from ``since`` through the snapshot count.  Age 0 (the
     snapshot day itself) falls outside the 32 bits, so "daily" means the day
     before and "weekly" ages 1-7.  ``total_days_active`` is the sum of the
-    ages of the counted days, the figure the original report shows.
+    ages of the counted days, the figure month-bounded reports show.
     """
     days = F.filter(list_col, lambda d: (d >= F.lit(since)) & (d <= F.lit(snapshot_date)))
     counted_ages = ages(days, F.lit(snapshot_date))

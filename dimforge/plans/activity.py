@@ -20,7 +20,7 @@ from dimforge.operators.bitmaps import (
     activity_flags,
     approx_active_users,
     recent_activity,
-    reference_bitmap,
+    month_bounded_bitmap,
 )
 from dimforge.operators.datelists import (
     daily_active,
@@ -281,10 +281,10 @@ def user_activity_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bitmap_report(snapshot_on(events(spark, data_dir), SNAPSHOT_DATE), SNAPSHOT_DATE)
 
 
-def user_activity_bitmap_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_bitmap_month_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-bounded bitmap that leaves the snapshot day out of its bits."""
     snap = snapshot_on(events(spark, data_dir), SNAPSHOT_DATE)
-    return reference_bitmap(snap, SNAPSHOT_DATE, MONTH_FIRST).select(
+    return month_bounded_bitmap(snap, SNAPSHOT_DATE, MONTH_FIRST).select(
         "user_id", "total_days_active", "total_active_bit",
         "dim_active_monthly", "dim_active_weekly", "dim_active_daily",
     )

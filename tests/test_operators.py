@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from dimforge.functions.text import clock_to_minutes, token_flags
-from dimforge.operators.bitmaps import activity_bitmap, activity_flags, reference_bitmap
+from dimforge.operators.bitmaps import activity_bitmap, activity_flags, month_bounded_bitmap
 from dimforge.operators.cumulative import (
     DimensionSpec,
     cumulative_dim_backfill,
@@ -57,7 +57,7 @@ def test_bitmap_conventions(spark):
     # ages 32 and 64 fall outside the 32 bits and must not wrap around
     assert got["f"].active_bits == 1 and got["f"].active_days == 1 and got["f"].active_age_sum == 31
 
-    ref = {r.user_id: r for r in reference_bitmap(snap, day, D(2022, 12, 1)).collect()}
+    ref = {r.user_id: r for r in month_bounded_bitmap(snap, day, D(2022, 12, 1)).collect()}
     assert int(ref["a"].total_active_bit, 2) == 2181038080 and ref["a"].total_days_active == 8
     assert int(ref["b"].total_active_bit, 2) == 0 and not ref["b"].dim_active_monthly
     assert int(ref["c"].total_active_bit, 2) == 2147483648 and ref["c"].dim_active_daily
