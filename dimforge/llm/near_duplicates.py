@@ -193,7 +193,8 @@ def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Data
             yield out.filter(pa.array(same))
 
     schema = "doc_id long, groups array<struct<center:long,block:long,blocks:long>>, shingles binary"
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(groups, "doc_id")
+    # Both sides grow with the corpus, so neither is sent to every executor.
+    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(groups.hint("merge"), "doc_id")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("g.blocks") - 1)).alias("other")
     return (
         wanted.select("doc_id", "groups", "set_id", "text")

@@ -91,8 +91,9 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     )
+    # Both sides grow with the corpus, so neither is sent to every executor.
     return keyed.join(
-        covered,
+        covered.hint("merge"),
         F.col("doc_id").eqNullSafe(F.col("covered_id")) & (F.col("version") == F.col("covered_version")),
         "left",
     ).select(
