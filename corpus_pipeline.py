@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first document of every near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(docs)
     others = store(groups.filter("component_id != doc_id").select("doc_id").distinct(), "dropped-documents")
-    return docs.join(others, "doc_id", "left_anti")
+    return docs.join(others.hint("merge"), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = mixing.mix(docs).select(F.col("doc_id").alias("of"), "copies").dropDuplicates(["of"])
     copies = store(mixed.filter("copies > 0"), "copies")
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of")))
+        docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long"))))
         .select(*docs.columns)
     )
