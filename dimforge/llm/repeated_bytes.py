@@ -15,6 +15,7 @@ sorting finds can be joined to them without moving the texts again.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -142,7 +143,7 @@ def _each_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Pack]]
             yield row, Pack(row.pop("data"), np.frombuffer(row["ends"], np.int64))
 
 
-def remove_repeated_strings(docs: DataFrame, *, buckets: int = BUCKETS) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Remove every byte that lies in a repeated string of STRING bytes.
 
     Returns a row for each row of ``docs``: doc_id, n_bytes, n_removed, n_spans
@@ -156,6 +157,8 @@ def remove_repeated_strings(docs: DataFrame, *, buckets: int = BUCKETS) -> DataF
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     _packs(docs).write.bucketBy(parts, "pack").option("path", new_location(spark, "text-packs")).saveAsTable(name)
     packs = spark.table(name)
+    # Both what a bucket holds and how many buckets a pack feeds grow with the root of the input.
+    buckets = BUCKETS * max(1, math.ceil(math.sqrt(packs.count() / 1000)))
     keys = "pack long, bucket int, keys binary"
 
     def send(number: int, hashes: np.ndarray, width: int) -> pa.RecordBatch:
