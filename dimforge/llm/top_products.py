@@ -58,7 +58,9 @@ class BitSlices:
                 by_digit[j + b].append(self.maps[at, b] ^ flip[at])
         out, w = [], 0
         while w < len(by_digit):
-            maps = np.concatenate(by_digit[w]) if by_digit[w] else np.zeros((1, len(self.every)), np.uint64)
+            maps = np.concatenate([np.zeros((0, len(self.every)), np.uint64), *by_digit[w]])
+            if not len(maps):
+                maps = np.zeros((1, len(self.every)), np.uint64)
             while len(maps) > 1:
                 if w + 1 == len(by_digit):
                     by_digit.append([])
