@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, one blank, time, and an optional fraction of
 # one to six digits, e.g. "2023-01-20 08:15:00" or "2023-01-20 08:15:00.123456".
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -64,13 +64,16 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str], count_col: str =
     )
 
 
-def flag_rate(df: DataFrame, by: Sequence[str], flags: Sequence[str], total: str = "rows") -> DataFrame:
+def flag_rate(
+    df: DataFrame, by: Sequence[str], flags: Sequence[str], total: str = "rows", latest: Sequence[str] = ()
+) -> DataFrame:
     """Per group: rows, rows with each flag true, and each count / rows.
 
     For each flag column the outputs are ``<flag>__n`` (rows where it is
     true) and ``<flag>__rate`` (that count divided by ``total``, 0 to 1).
+    ``latest`` are columns of which each group's largest value comes along.
     """
-    aggs = [F.count(F.lit(1)).alias(total)]
+    aggs = [F.count(F.lit(1)).alias(total), *[F.max(c).alias(c) for c in latest]]
     for flag in flags:
         aggs.append(F.count_if(F.col(flag)).alias(f"{flag}__n"))
     grouped = df.groupBy(*by).agg(*aggs)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.bitmaps import (
@@ -30,9 +31,18 @@ from dimforge.operators.datelists import (
 )
 from dimforge.operators.events import counted_events, event_rejects, first_last_per_key
 from dimforge.plans.stored import ACTIVITY_BITMAPS, USERS_CUMULATED
+from dimforge.functions.bits import any_bit, top_bits_mask
 from dimforge.functions.timefmt import parse_event_time
 from dimforge.sources.readers import read_table
-from dimforge.sources.tables import latest_partition, read_stored, try_read_stored, write_partitions
+from dimforge.sources.tables import (
+    MissingPeriod,
+    read_stored,
+    resume_point,
+    stored_or_empty,
+    stored_periods,
+    try_read_stored,
+    write_partitions,
+)
 from dimforge.workspace import new_location
 
 # The snapshot day of the activity-bitmap reports and the month they cover.
@@ -64,10 +74,6 @@ def active_day_bounds(events_df: DataFrame) -> tuple[dt.date | None, dt.date | N
     return row[0], row[1]
 
 
-def _user_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("user_id", F.col("user_id").cast("string"))
-
-
 # --- simple views -------------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +120,18 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- users_cumulated ----------------------------------------------------------
 
+def _previous_snapshot(spark: SparkSession, table: str, day: dt.date, first: dt.date | None) -> DataFrame:
+    """The stored snapshot of the day before ``day``.
+
+    It may be absent only where no snapshot is expected: up to ``first``, the
+    first day of data, or in an empty table when that isn't known.
+    """
+    stored = stored_periods(spark, table, USERS_CUMULATED, "date")
+    if day - ONE_DAY not in stored and (day > first if first else stored):
+        raise MissingPeriod(f"{table} has no snapshot of {day - ONE_DAY}, which {day} builds on")
+    return _stored_snapshot(spark, table, day - ONE_DAY)
+
+
 def _stored_snapshot(spark: SparkSession, table: str, day: dt.date) -> DataFrame:
     """The stored snapshot of ``day`` (empty when nothing is stored yet)."""
     stored = try_read_stored(spark, table, USERS_CUMULATED)
@@ -128,6 +146,11 @@ def pair_bounds(pairs: DataFrame, day: str = "date_active") -> tuple[dt.date | N
     return row[0], row[1]
 
 
+def _resume_day(spark: SparkSession, table: str, first: dt.date, last: dt.date) -> dt.date:
+    days = [first + n * ONE_DAY for n in range((last - first).days + 1)]
+    return resume_point(stored_periods(spark, table, USERS_CUMULATED, "date"), days) if days else first
+
+
 def build_users_cumulated(
     spark: SparkSession,
     events_df: DataFrame,
@@ -142,9 +165,7 @@ def build_users_cumulated(
     than events, are persisted and feed both the day bounds and the jobs.
     Snapshots are written ``days_per_job`` days at a time, each job starting
     from the stored snapshot of the day before.  After a stop the build
-    resumes at the last stored day, which is rewritten in case its write was
-    cut short, so finished days are never redone.  Returns the last day
-    written.
+    resumes one day before the first missing one.  Returns the last day written.
     """
     pairs = active_pairs(events_df).persist()
     try:
@@ -152,8 +173,7 @@ def build_users_cumulated(
         if first is None:
             return None
         last = min(last, through) if through else last
-        stored = latest_partition(spark, table, USERS_CUMULATED, "date")
-        start = first if stored is None or stored < first else min(stored, last)
+        start = _resume_day(spark, table, first, last)
         while start <= last:
             end = min(start + dt.timedelta(days=days_per_job - 1), last)
             previous = _stored_snapshot(spark, table, start - ONE_DAY) if start > first else None
@@ -169,26 +189,43 @@ def users_cumulated_backfill(spark: SparkSession, data_dir: str, table: str | No
     """Every daily snapshot of each user's active dates, stored by date."""
     table = table or new_location(spark, "users_cumulated")
     build_users_cumulated(spark, events(spark, data_dir), table)
-    return read_stored(spark, table, USERS_CUMULATED)
+    return stored_or_empty(spark, table, USERS_CUMULATED)
 
 
-def step_users_cumulated(spark: SparkSession, events_df: DataFrame, table: str, day: dt.date) -> None:
+def step_users_cumulated(
+    spark: SparkSession, events_df: DataFrame, table: str, day: dt.date, first: dt.date | None = None
+) -> None:
     """Advance the stored snapshots to ``day``: read the ``day - 1`` partition
-    and the events of ``day``, replace the ``day`` partition."""
-    previous = _stored_snapshot(spark, table, day - ONE_DAY)
+    and the events of ``day``, replace the ``day`` partition.
+
+    Raises ``MissingPeriod`` when ``day - 1`` isn't stored, unless ``day`` is the
+    ``first`` day of data (or the table is empty and ``first`` isn't given).
+    """
+    previous = _previous_snapshot(spark, table, day, first)
     today = active_pairs(events_df, day, day)
     rows = datelist_step(previous, today, day)
     write_partitions(rows, table, ["date"])
 
 
-def users_cumulated_step(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """The snapshot of the last day, made by one daily step from the day before."""
+def users_cumulated_step(
+    spark: SparkSession, data_dir: str, table: str | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """The snapshot of ``day`` (default: the last of the log), made by one daily
+    step from the day before.
+
+    A ``table`` with snapshots is read as it stands; only an empty one is first
+    given the snapshot of the day before.
+    """
     table = table or new_location(spark, "users_cumulated")
     ev = events(spark, data_dir)
-    pairs = active_pairs(ev).persist()
-    _, last = pair_bounds(pairs)
-    seed_snapshot(pairs, table, last - ONE_DAY)
-    pairs.unpersist()
+    first = None
+    if day is None:
+        first, day = active_day_bounds(ev)
+    if day is None:
+        return spark.createDataFrame([], USERS_CUMULATED)
+    if try_read_stored(spark, table, USERS_CUMULATED) is None and day != first:
+        seed_snapshot(active_pairs(ev, None, day - ONE_DAY), table, day - ONE_DAY)
+    last = day
     step_users_cumulated(spark, ev, table, last)
     return _stored_snapshot(spark, table, last)
 
@@ -202,14 +239,13 @@ def seed_snapshot(pairs: DataFrame, table: str, day: dt.date) -> None:
 
 def loop_users_cumulated(spark: SparkSession, events_df: DataFrame, table: str) -> None:
     """Build the table one daily step at a time, each reading the partition
-    the previous step wrote; resumes at the last stored day."""
+    the previous step wrote; resumes before the first missing day."""
     first, last = active_day_bounds(events_df)
     if first is None:
         return
-    stored = latest_partition(spark, table, USERS_CUMULATED, "date")
-    day = first if stored is None or stored < first else min(stored, last)
+    day = _resume_day(spark, table, first, last)
     while day <= last:
-        step_users_cumulated(spark, events_df, table, day)
+        step_users_cumulated(spark, events_df, table, day, first)
         day += ONE_DAY
 
 
@@ -242,8 +278,8 @@ def restate_users_cumulated(spark: SparkSession, events_df: DataFrame, table: st
     Starts from the stored snapshot for ``from_day - 1`` and reads events from
     ``from_day`` on; only partitions ``from_day`` and later are replaced.
     """
-    _, last = active_day_bounds(events_df)
-    previous = _stored_snapshot(spark, table, from_day - ONE_DAY)
+    first, last = active_day_bounds(events_df)
+    previous = _previous_snapshot(spark, table, from_day, first)
     rows = datelist_snapshots(active_pairs(events_df, from_day, last), from_day, last, previous=previous)
     write_partitions(rows, table, ["date"], spread_by=["user_id"])
     return last
@@ -253,16 +289,20 @@ def users_cumulated_restate(spark: SparkSession, data_dir: str, table: str | Non
     """Snapshots from the restatement day on, rebuilt after late events."""
     table = table or new_location(spark, "users_cumulated")
     ev = events(spark, data_dir)
-    build_users_cumulated(spark, ev, table)
+    if try_read_stored(spark, table, USERS_CUMULATED) is None:
+        build_users_cumulated(spark, ev, table)
     restate_users_cumulated(spark, ev, table, RESTATE_FROM)
     return read_stored(spark, table, USERS_CUMULATED).where(F.col("date") >= F.lit(RESTATE_FROM))
 
 
 # --- bitmaps ------------------------------------------------------------------
 
-def snapshot_on(events_df: DataFrame, day: dt.date) -> DataFrame:
-    """users_cumulated as of ``day``: users first active by then, their days."""
-    return datelist_latest(active_pairs(events_df, None, day), day)
+def snapshot_on(spark: SparkSession, data_dir: str, day: dt.date, table: str | None = None) -> DataFrame:
+    """users_cumulated as of ``day``: the stored partition of ``table``, or, without
+    a table, the same rows from the event log."""
+    if table:
+        return read_stored(spark, table, USERS_CUMULATED).where(F.col("date") == F.lit(day))
+    return datelist_latest(active_pairs(events(spark, data_dir), None, day), day)
 
 
 BITMAP_COLUMNS = [
@@ -276,31 +316,31 @@ def bitmap_report(snapshot: DataFrame, day: dt.date) -> DataFrame:
     return activity_flags(activity_bitmap(snapshot, day)).select(*BITMAP_COLUMNS)
 
 
-def user_activity_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_bitmap(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Activity bitmap with daily, weekly and monthly flags at the snapshot day."""
-    return bitmap_report(snapshot_on(events(spark, data_dir), SNAPSHOT_DATE), SNAPSHOT_DATE)
+    return bitmap_report(snapshot_on(spark, data_dir, SNAPSHOT_DATE, table), SNAPSHOT_DATE)
 
 
-def user_activity_bitmap_month_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_bitmap_month_bounded(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The month-bounded bitmap that leaves the snapshot day out of its bits."""
-    snap = snapshot_on(events(spark, data_dir), SNAPSHOT_DATE)
+    snap = snapshot_on(spark, data_dir, SNAPSHOT_DATE, table)
     return month_bounded_bitmap(snap, SNAPSHOT_DATE, MONTH_FIRST).select(
         "user_id", "total_days_active", "total_active_bit",
         "dim_active_monthly", "dim_active_weekly", "dim_active_daily",
     )
 
 
-def activity_calendar_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_calendar_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Every user of the snapshot paired with every day of its month."""
-    snap = snapshot_on(events(spark, data_dir), SNAPSHOT_DATE)
+    snap = snapshot_on(spark, data_dir, SNAPSHOT_DATE, table)
     return activity_calendar(snap, SNAPSHOT_DATE, MONTH_FIRST, MONTH_LAST).select(
         "user_id", "calendar_date", "is_active", "age", "bit_weight"
     )
 
 
-def recent_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_activity_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Distinct recent-activity patterns of the snapshot (ages under ten)."""
-    snap = snapshot_on(events(spark, data_dir), SNAPSHOT_DATE)
+    snap = snapshot_on(spark, data_dir, SNAPSHOT_DATE, table)
     return recent_activity(snap, SNAPSHOT_DATE, MONTH_FIRST, MONTH_LAST)
 
 
@@ -326,3 +366,28 @@ def user_activity_bitmap_history(spark: SparkSession, data_dir: str) -> DataFram
         ).alias("dates_active"),
     )
     return activity_flags(activity_bitmap(recent, F.col("date"))).select("date", *BITMAP_COLUMNS)
+
+
+def active_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users of one week who are active again in the next.
+
+    One row for every day that ends two whole weeks of the log.  Both weeks are
+    read from the activity bitmap of that day: ages 7 to 13 and ages 0 to 6.
+    """
+    bitmaps = user_activity_bitmap_history(spark, data_dir)
+    second = any_bit("active_bits", top_bits_mask(7))
+    first = any_bit("active_bits", top_bits_mask(14) ^ top_bits_mask(7))
+    begin = F.date_add(F.min("date").over(Window.partitionBy()), 13)
+    counts = bitmaps.groupBy("date").agg(
+        F.count_if(first).alias("week_users"), F.count_if(first & second).alias("retained_users")
+    )
+    return (
+        counts.withColumn("_begin", begin)
+        .where(F.col("date") >= F.col("_begin"))
+        .select(
+            F.col("date").alias("next_week_end"),
+            "week_users",
+            "retained_users",
+            F.try_divide("retained_users", "week_users").alias("retention"),
+        )
+    )

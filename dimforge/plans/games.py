@@ -23,8 +23,8 @@ from dimforge.operators.facts import (
 from dimforge.plans.stored import FCT_GAME_DETAILS
 from dimforge.sources.readers import read_table
 from dimforge.sources.schemas import GAME_DETAILS
-from dimforge.sources.tables import read_stored, write_partitions
-from dimforge.workspace import new_location
+from dimforge.sources.tables import read_stored, try_read_stored, write_partitions
+from dimforge.workspace import new_location, staged
 
 DETAIL_KEY = ["game_id", "team_id", "player_id"]
 FACT_KEY = ["dim_game_date", "dim_team_id", "dim_player_id"]
@@ -85,11 +85,11 @@ def store_fact(rows: DataFrame, table: str) -> None:
     and the write both read that copy.  Nothing is written when a key
     repeats.
     """
-    staged = rows.checkpoint()
-    bad = primary_key_violations(staged, FACT_KEY).limit(1).collect()
-    if bad:
-        raise FactKeyViolation(f"fact key repeats, e.g. {bad[0].asDict()}")
-    write_partitions(staged, table, ["dim_season"], spread_by=["dim_game_date", "dim_team_id"])
+    with staged(rows, "facts") as copy:
+        bad = primary_key_violations(copy, FACT_KEY).limit(1).collect()
+        if bad:
+            raise FactKeyViolation(f"fact key repeats, e.g. {bad[0].asDict()}")
+        write_partitions(copy, table, ["dim_season"], spread_by=["dim_game_date", "dim_team_id"])
 
 
 def game_fact_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -110,7 +110,8 @@ def reload_season(spark: SparkSession, data_dir: str, table: str, season: int) -
 def game_fact_season_reload(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The reloaded season's fact rows, after a full load and one reload."""
     table = table or new_location(spark, "fct_game_details")
-    store_fact(fact_rows(game_details(spark, data_dir), games(spark, data_dir)), table)
+    if try_read_stored(spark, table, FCT_GAME_DETAILS) is None:
+        game_fact_load(spark, data_dir, table)
     reload_season(spark, data_dir, table, RELOAD_SEASON)
     return read_stored(spark, table, FCT_GAME_DETAILS).where(F.col("dim_season") == RELOAD_SEASON)
 
@@ -133,9 +134,8 @@ def game_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player id: did-not-play, did-not-dress and not-with-team counts and rates."""
     flags = {"dim_did_not_play": "dnp", "dim_did_not_dress": "dnd", "dim_not_with_team": "nwt"}
     f = fact(spark, data_dir)
-    rates = flag_rate(f, ["dim_player_id"], list(flags), total="games")
-    names = f.groupBy("dim_player_id").agg(F.max("dim_player_name").alias("dim_player_name"))
-    return rates.join(names, "dim_player_id").select(
+    rates = flag_rate(f, ["dim_player_id"], list(flags), total="games", latest=["dim_player_name"])
+    return rates.select(
         "dim_player_id", "dim_player_name", "games",
         *[F.col(f"{c}__n").alias(f"{n}_games") for c, n in flags.items()],
         *[F.col(f"{c}__rate").alias(f"{n}_rate") for c, n in flags.items()],

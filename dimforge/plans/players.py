@@ -33,7 +33,14 @@ from dimforge.operators.scd import (
 )
 from dimforge.plans.stored import ATTRIBUTES, PLAYER_SNAPSHOTS, PLAYERS, PLAYERS_SCD
 from dimforge.sources.readers import read_table
-from dimforge.sources.tables import latest_partition, read_stored, write_partitions
+from dimforge.sources.tables import (
+    MissingPeriod,
+    read_stored,
+    resume_point,
+    stored_periods,
+    try_read_stored,
+    write_partitions,
+)
 from dimforge.workspace import new_location
 
 PLAYER_SPEC = DimensionSpec(
@@ -70,12 +77,11 @@ def build_players(spark: SparkSession, recs: DataFrame, table: str, *, seasons_p
     """Backfill ``players`` partitioned by ``current_season``.
 
     A season's rows depend only on records up to it, so the build writes a
-    few seasons per job and, after a stop, resumes at the last stored season
-    (rewritten in case its write was cut short).
+    few seasons per job and, after a stop, resumes one season before the first
+    missing one.
     """
     first, last = season_bounds(recs)
-    stored = latest_partition(spark, table, PLAYERS, "current_season")
-    start = first if stored is None or stored < first else min(stored, last)
+    start = resume_point(stored_periods(spark, table, PLAYERS, "current_season"), list(range(first, last + 1)))
     while start <= last:
         end = min(start + seasons_per_job - 1, last)
         rows = cumulative_dim_backfill(recs, PLAYER_SPEC, end, start=start)
@@ -92,7 +98,12 @@ def players_cumulative_backfill(spark: SparkSession, data_dir: str, table: str |
 
 def step_players(spark: SparkSession, recs: DataFrame, table: str, season: int) -> None:
     """Advance ``players`` to ``season``: read the previous season's partition
-    and this season's records, replace this season's partition."""
+    and this season's records, replace this season's partition.
+
+    Raises ``MissingPeriod`` when the previous season isn't stored.
+    """
+    if season - 1 not in stored_periods(spark, table, PLAYERS, "current_season"):
+        raise MissingPeriod(f"{table} has no season {season - 1}, which {season} builds on")
     previous = read_stored(spark, table, PLAYERS).where(F.col("current_season") == season - 1)
     rows = cumulative_dim_step(previous, recs, PLAYER_SPEC, season)
     write_partitions(rows, table, ["current_season"])
@@ -103,18 +114,18 @@ def players_cumulative_step(spark: SparkSession, data_dir: str, table: str | Non
     table = table or new_location(spark, "players")
     recs = player_records(spark, data_dir)
     _, last = season_bounds(recs)
-    seed = cumulative_dim_backfill(recs, PLAYER_SPEC, last - 1, start=last - 1)
-    write_partitions(seed, table, ["current_season"])
+    if try_read_stored(spark, table, PLAYERS) is None:
+        seed = cumulative_dim_backfill(recs, PLAYER_SPEC, last - 1, start=last - 1)
+        write_partitions(seed, table, ["current_season"])
     step_players(spark, recs, table, last)
     return read_stored(spark, table, PLAYERS).where(F.col("current_season") == last)
 
 
 def loop_players(spark: SparkSession, recs: DataFrame, table: str) -> None:
-    """One seasonal step after another from the first season; resumes at the
-    last stored season."""
+    """One seasonal step after another from the first season; resumes before
+    the first missing season."""
     first, last = season_bounds(recs)
-    stored = latest_partition(spark, table, PLAYERS, "current_season")
-    season = first if stored is None or stored < first else min(stored, last)
+    season = resume_point(stored_periods(spark, table, PLAYERS, "current_season"), list(range(first, last + 1)))
     if season == first:
         rows = cumulative_dim_step(spark.createDataFrame([], PLAYERS), recs, PLAYER_SPEC, first)
         write_partitions(rows, table, ["current_season"])
@@ -231,7 +242,8 @@ def advance_scd(spark: SparkSession, data_dir: str, table: str, previous: int, s
 def players_scd_incremental(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The dimension advanced from 2021 to 2022 by one increment."""
     table = table or new_location(spark, "players_scd")
-    write_partitions(scd_versions(spark, data_dir), table, ["current_season"])
+    if SCD_AS_OF not in stored_periods(spark, table, PLAYERS_SCD, "current_season"):
+        write_partitions(scd_versions(spark, data_dir), table, ["current_season"])
     advance_scd(spark, data_dir, table, SCD_AS_OF, SCD_NEXT)
     return read_stored(spark, table, PLAYERS_SCD).where(F.col("current_season") == SCD_NEXT)
 
@@ -265,3 +277,51 @@ def scoring_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_prev") == F.col("current_season") - 1) & (F.col("from_class") != F.col("to_class"))
     )
     return moves.groupBy("current_season", "from_class", "to_class").agg(F.count(F.lit(1)).alias("players"))
+
+
+def players_scd_history_check(
+    spark: SparkSession, data_dir: str, table: str | None = None, snapshot_table: str | None = None
+) -> DataFrame:
+    """Compare the type-2 versions, season by season, with the snapshots.
+
+    Both are read as stored; what isn't given or stored is built first.  On
+    correct tables every row says ``match``.
+    """
+    table = table or new_location(spark, "players_scd")
+    stored = stored_periods(spark, table, PLAYERS_SCD, "current_season")
+    if not {SCD_AS_OF, SCD_NEXT} <= stored:
+        players_scd_incremental(spark, data_dir, table)
+    if snapshot_table:
+        snaps = read_stored(spark, snapshot_table, PLAYER_SNAPSHOTS)
+    else:
+        snaps = players_snapshots(spark, data_dir)
+    versions = read_stored(spark, table, PLAYERS_SCD).select(
+        F.col("current_season").alias("as_of_season"),
+        "player_name",
+        F.explode(F.sequence("start_season", "end_season")).alias("season"),
+        "start_season",
+        "end_season",
+        F.col("scoring_class").alias("scd_scoring_class"),
+        F.col("is_active").alias("scd_is_active"),
+        F.lit(True).alias("_v"),
+    ).where(F.col("as_of_season").isin(SCD_AS_OF, SCD_NEXT))
+    seen = snaps.select(
+        F.explode(F.array(F.lit(SCD_AS_OF), F.lit(SCD_NEXT))).alias("as_of_season"),
+        "player_name",
+        F.col("current_season").alias("season"),
+        F.col("scoring_class").alias("snapshot_scoring_class"),
+        F.col("is_active").alias("snapshot_is_active"),
+        F.lit(True).alias("_s"),
+    ).where(F.col("season") <= F.col("as_of_season"))
+    same = F.col("scd_scoring_class").eqNullSafe(F.col("snapshot_scoring_class")) & F.col(
+        "scd_is_active"
+    ).eqNullSafe(F.col("snapshot_is_active"))
+    return versions.join(seen, ["as_of_season", "player_name", "season"], "full").select(
+        "as_of_season", "player_name", "season", "start_season", "end_season",
+        "scd_scoring_class", "scd_is_active", "snapshot_scoring_class", "snapshot_is_active",
+        F.when(F.col("_s").isNull(), "no_snapshot")
+        .when(F.col("_v").isNull(), "no_version")
+        .when(same, "match")
+        .otherwise("different")
+        .alias("result"),
+    )

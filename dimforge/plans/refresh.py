@@ -17,6 +17,7 @@ from dimforge.operators.tables import conform_schema
 from dimforge.functions.tiers import SCORING_CLASSES
 from dimforge.operators.metric_arrays import metric_array_backfill
 from dimforge.plans.activity import (
+    active_day_bounds,
     BITMAP_COLUMNS,
     ONE_DAY,
     _stored_snapshot,
@@ -29,7 +30,7 @@ from dimforge.plans.players import snapshots
 from dimforge.plans.site_hits import METRIC, site_hit_counts, step_array_metrics
 from dimforge.plans.stored import ACTIVITY_BITMAPS, PLAYER_SNAPSHOTS
 from dimforge.sources.tables import read_stored, write_partitions
-from dimforge.workspace import new_location
+from dimforge.workspace import is_folder, new_location
 
 
 def refresh_day(
@@ -51,8 +52,8 @@ def refresh_day(
 def daily_activity_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the newest day of data and return its bitmap rows.
 
-    The stored state is first brought to the day before (the snapshot of
-    that day and the arrays through it), as a scheduled run would find it.
+    The state stored under ``root`` is advanced as it stands.  Only where there is
+    none, the snapshot of the day before and the arrays through it are made first.
     """
     root = root or new_location(spark, "activity")
     tables = {
@@ -61,14 +62,16 @@ def daily_activity_refresh(spark: SparkSession, data_dir: str, root: str | None
         "bitmaps_table": f"{root}/activity_bitmaps",
     }
     ev = events(spark, data_dir)
-    counts = site_hit_counts(ev).persist()
-    first, last = counts.agg(F.min("date"), F.max("date")).first()
-    if last > first:
+    first, last = active_day_bounds(ev)
+    if last is None:
+        return spark.createDataFrame([], ACTIVITY_BITMAPS).select(*BITMAP_COLUMNS)
+    if last > first and not is_folder(spark, tables["users_table"]):
+        counts = site_hit_counts(ev).persist()
         pairs = counts.select(F.col("user_id").cast("string").alias("user_id"), F.col("date").alias("date_active"))
         seed_snapshot(pairs, tables["users_table"], last - ONE_DAY)
         seed = metric_array_backfill(counts, last - ONE_DAY, METRIC)
         write_partitions(seed, tables["metrics_table"], ["month_start", "metric_name"])
-    counts.unpersist()
+        counts.unpersist()
     refresh_day(spark, ev, last, **tables)
     stored = read_stored(spark, tables["bitmaps_table"], ACTIVITY_BITMAPS)
     return stored.where(F.col("date") == F.lit(last)).select(*BITMAP_COLUMNS)

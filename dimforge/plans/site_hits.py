@@ -25,8 +25,8 @@ from dimforge.operators.metric_arrays import (
 )
 from dimforge.plans.activity import active_day_bounds, events
 from dimforge.plans.stored import ARRAY_METRICS
-from dimforge.sources.tables import latest_partition, read_stored, try_read_stored, write_partitions
-from dimforge.workspace import new_location
+from dimforge.sources.tables import latest_partition, read_stored, stored_or_empty, try_read_stored, write_partitions
+from dimforge.workspace import new_location, staged
 
 from dimforge.sources.schemas import DATE, table
 
@@ -57,6 +57,8 @@ def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) ->
     if last_day is None:
         counts = counts.checkpoint()
         last_day = counts.agg(F.max("date")).first()[0]
+        if last_day is None:
+            return events_df.sparkSession.createDataFrame([], ARRAY_METRICS)
     return metric_array_backfill(counts, last_day, METRIC)
 
 
@@ -71,7 +73,7 @@ def array_metrics_backfill(spark: SparkSession, data_dir: str, table: str | None
     """One row per user and month with the daily site-hit array, one pass."""
     table = table or new_location(spark, "array_metrics")
     build_array_metrics(spark, events(spark, data_dir), table)
-    return read_stored(spark, table, ARRAY_METRICS)
+    return stored_or_empty(spark, table, ARRAY_METRICS)
 
 
 def step_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, day: dt.date) -> None:
@@ -90,7 +92,8 @@ def step_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, da
     else:
         month_rows = stored.where(F.col("month_start") == F.lit(month_start))
     rows = metric_array_step(month_rows, site_hit_counts(events_df, day, day), day, METRIC)
-    write_partitions(rows.checkpoint(), table, ["month_start", "metric_name"])
+    with staged(rows, "arrays") as merged:
+        write_partitions(merged, table, ["month_start", "metric_name"])
 
 
 def _seed_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, through: dt.date) -> None:
@@ -99,11 +102,16 @@ def _seed_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, t
 
 
 def array_metrics_step(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """The arrays of the last day's month after upserting the last day."""
+    """The arrays of the last day's month after upserting the last day.
+
+    Only an empty table is first given the arrays through the day before.
+    """
     table = table or new_location(spark, "array_metrics")
     ev = events(spark, data_dir)
     first, last = active_day_bounds(ev)
-    if last > first:
+    if last is None:
+        return spark.createDataFrame([], ARRAY_METRICS)
+    if last > first and try_read_stored(spark, table, ARRAY_METRICS) is None:
         _seed_array_metrics(spark, ev, table, last - ONE_DAY)
     step_array_metrics(spark, ev, table, last)
     return read_stored(spark, table, ARRAY_METRICS).where(F.col("month_start") == F.lit(last.replace(day=1)))
@@ -133,14 +141,19 @@ def array_metrics_loop(spark: SparkSession, data_dir: str, table: str | None = N
     return read_stored(spark, table, ARRAY_METRICS)
 
 
-def array_metrics_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrays(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    """The stored arrays of ``table``, or, without one, the same from the log."""
+    return read_stored(spark, table, ARRAY_METRICS) if table else array_metrics_rows(events(spark, data_dir))
+
+
+def array_metrics_length_histogram(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rows per array length over all months."""
-    return array_length_histogram(array_metrics_rows(events(spark, data_dir)))
+    return array_length_histogram(arrays(spark, data_dir, table))
 
 
-def site_hits_first_days_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_hits_first_days_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Total hits on the first three days of each month, one dated row per day."""
-    sums = sum_metric_arrays(array_metrics_rows(events(spark, data_dir)), ["metric_name", "month_start"], 3)
+    sums = sum_metric_arrays(arrays(spark, data_dir, table), ["metric_name", "month_start"], 3)
     return sums.select(
         "metric_name", "month_start", "summed_array",
         F.posexplode("summed_array").alias("_pos", "elem"),
@@ -151,10 +164,10 @@ def site_hits_first_days_totals(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def site_hits_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_hits_daily_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Total hits per day across users, read from the arrays."""
     sums = sum_metric_arrays(
-        array_metrics_rows(events(spark, data_dir)), ["metric_name", "month_start"], MAX_MONTH_DAYS, out="_sums"
+        arrays(spark, data_dir, table), ["metric_name", "month_start"], MAX_MONTH_DAYS, out="_sums"
     )
     return (
         sums.select("metric_name", "month_start", "_slots", F.posexplode("_sums").alias("_pos", "total_hits"))
@@ -169,15 +182,15 @@ def site_hits_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def array_metrics_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
+def array_metrics_exploded(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One dated row per user, month and day slot."""
-    return explode_metric_array(array_metrics_rows(events(spark, data_dir))).select(
+    return explode_metric_array(arrays(spark, data_dir, table)).select(
         "user_id", "month_start", "metric_name", "day_index", "hit_date", "hits"
     )
 
 
-def monthly_site_hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_site_hits_per_user(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Hits per user and month: the sum of the month's array."""
-    return array_metrics_rows(events(spark, data_dir)).select(
+    return arrays(spark, data_dir, table).select(
         "user_id", "month_start", "metric_name", array_total().alias("total_hits")
     )

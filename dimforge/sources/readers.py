@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.sources.schemas import SOURCE_SCHEMAS
+from dimforge.workspace import is_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,11 +30,13 @@ def read_stream(
 ) -> DataFrame:
     """Read one raw table as a stream with its declared schema.
 
-    The file source watches ``data_dir`` and picks up every file named
-    ``<name>.parquet`` or any part file under a ``<name>.parquet`` folder, in
-    the order the files were written.  New files dropped into the folder are
-    read by later micro-batches.
+    A table stored as a folder is watched itself, and its part files are read in
+    the order they were written, later ones by later micro-batches.  For a
+    single file the source watches ``data_dir`` for files of that name.
     """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return read_stream_folder(spark, path, name, max_files_per_trigger=max_files_per_trigger)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

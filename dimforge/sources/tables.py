@@ -71,6 +71,32 @@ def try_read_stored(
     return df.select(*schema.fieldNames())
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored model, or no rows when nothing was there to store."""
+    df = try_read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if df is None else df
+
+
+class MissingPeriod(Exception):
+    """A step needs the stored snapshot of the period before, which is absent."""
+
+
+def stored_periods(spark: SparkSession, path: str, schema: StructType, column: str) -> set:
+    """All stored values of a partition column (one per day or season)."""
+    df = try_read_stored(spark, path, schema)
+    return set() if df is None else {r[0] for r in df.select(column).distinct().collect()}
+
+
+def resume_point(stored: set, periods: list):
+    """Where a build over ``periods`` (in order) goes on after a stop.
+
+    Periods of one job may be stored in any order, so it goes back to the first
+    missing one, and one before that, in case its write was cut short.
+    """
+    missing = next((i for i, p in enumerate(periods) if p not in stored), len(periods))
+    return periods[max(0, missing - 1)]
+
+
 def latest_partition(spark: SparkSession, path: str, schema: StructType, column: str):
     """Largest stored value of a partition column, or ``None`` for no table.
 

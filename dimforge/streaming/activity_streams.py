@@ -19,18 +19,19 @@ from dimforge.operators.metric_arrays import month_length
 from dimforge.plans.stored import ARRAY_METRICS, USERS_CUMULATED
 from dimforge.sources.readers import read_stream
 from dimforge.sources.schemas import BIGINT, DATE, STRING, USER_ID, table
-from dimforge.sources.tables import read_stored, try_read_stored, write_partitions
-from dimforge.streaming.sinks import partition_filter, replace_keys, touched_partitions
-from dimforge.workspace import new_location
+from dimforge.sources.tables import latest_partition, read_stored, try_read_stored, write_partitions
+from dimforge.streaming.sinks import computed_once, partition_filter, replace_keys, touched_partitions
+from dimforge.workspace import new_location, staged
 
-LATENESS = "3 days"
+# Rows may come three days after their event.  The watermark runs on the start of
+# an event's day, and a day closes once the start of the fourth day after it is seen.
+LATENESS = "4 days"
 METRIC = "site_hits"
 
 DAILY_HITS = table(("user_id", USER_ID), ("date", DATE), ("num_site_hits", BIGINT))
 ACTIVE_PAIRS = table(("user_id", USER_ID), ("date", DATE))
 DAILY_ACTIVE = table(("date", DATE), ("active_users", BIGINT))
 CURRENT_LISTS = table(("user_id", STRING), ("dates_active", USERS_CUMULATED["dates_active"].dataType), ("bucket", BIGINT))
-HIGH_WATER = table(("last_day", DATE))
 LIST_BUCKETS = 16
 
 
@@ -66,7 +67,7 @@ def run_site_hits(spark: SparkSession, stream: DataFrame, root: str) -> str:
     def sink(batch: DataFrame, batch_id: int) -> None:
         replace_keys(batch, target, DAILY_HITS, ["user_id", "date"], ["date"])
 
-    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint_hits")
+    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(computed_once(sink)), f"{root}/_checkpoint_hits")
     return target
 
 
@@ -95,7 +96,7 @@ def run_daily_active(spark: SparkSession, stream: DataFrame, root: str) -> str:
             )
             replace_keys(counts, target, DAILY_ACTIVE, ["date"], ["date"])
 
-    _run(pairs.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint_active")
+    _run(pairs.writeStream.outputMode("update").foreachBatch(computed_once(sink)), f"{root}/_checkpoint_active")
     return target
 
 
@@ -115,7 +116,7 @@ def run_users_cumulated(spark: SparkSession, stream: DataFrame, root: str) -> st
     hash buckets so a batch rewrites only the buckets of its users.
     """
     target = f"{root}/users_current"
-    counted = counted_events(stream)
+    counted = counted_events(stream).select("user_id", "event_date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = (
@@ -125,11 +126,13 @@ def run_users_cumulated(spark: SparkSession, stream: DataFrame, root: str) -> st
             .agg(F.collect_list("d").alias("_new"))
             .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(LIST_BUCKETS)))
         )
+        buckets = touched_partitions(new, ["bucket"])
+        if not buckets:
+            return
         stored = try_read_stored(spark, target, CURRENT_LISTS)
         if stored is None:
             merged = new.select("user_id", F.sort_array("_new", asc=False).alias("dates_active"), "bucket")
         else:
-            buckets = touched_partitions(new, ["bucket"])
             old = stored.where(partition_filter(["bucket"], buckets))
             merged = (
                 old.join(new.drop("bucket"), "user_id", "full")
@@ -144,11 +147,11 @@ def run_users_cumulated(spark: SparkSession, stream: DataFrame, root: str) -> st
                     ).alias("dates_active"),
                     F.pmod(F.xxhash64("user_id"), F.lit(LIST_BUCKETS)).alias("bucket"),
                 )
-                .checkpoint()
             )
-        write_partitions(merged, target, ["bucket"])
+        with staged(merged, "date-lists") as rows:
+            write_partitions(rows, target, ["bucket"])
 
-    _run(counted.writeStream.foreachBatch(sink), f"{root}/_checkpoint_lists")
+    _run(counted.writeStream.foreachBatch(computed_once(sink)), f"{root}/_checkpoint_lists")
     return target
 
 
@@ -156,11 +159,22 @@ def users_cumulated_stream(spark: SparkSession, data_dir: str, root: str | None
     """Current date list per user, as of the latest day seen in the stream."""
     root = root or new_location(spark, "users_cumulated_stream")
     target = run_users_cumulated(spark, _source(spark, data_dir, stream_source), root)
-    lists = read_stored(spark, target, CURRENT_LISTS)
+    lists = try_read_stored(spark, target, CURRENT_LISTS)
+    if lists is None:
+        return spark.createDataFrame([], USERS_CUMULATED)
     last = lists.agg(F.max(F.element_at("dates_active", 1))).first()[0]
     return lists.select("user_id", "dates_active", F.lit(last).cast("date").alias("date"))
 
 
+def _last_stored_day(spark: SparkSession, table: str) -> dt.date | None:
+    """The day that the arrays of the newest stored month reach to."""
+    month = latest_partition(spark, table, ARRAY_METRICS, "month_start")
+    if month is None:
+        return None
+    newest = read_stored(spark, table, ARRAY_METRICS).where(F.col("month_start") == F.lit(month))
+    return month + dt.timedelta(days=newest.agg(F.max(F.size("metrics_array"))).first()[0] - 1)
+
+
 def run_array_metrics(spark: SparkSession, stream: DataFrame, root: str) -> str:
     """Keep the monthly hit arrays current, upserting the rows each batch changes.
 
@@ -169,18 +183,16 @@ def run_array_metrics(spark: SparkSession, stream: DataFrame, root: str) -> str:
     their stored values, and every array of the month is laid out to the
     month's current length.  When the latest day moves forward, the month of
     the previous latest day is also rewritten so its arrays reach the new
-    length.  The latest day seen is kept in a one-row table.
+    length.  The latest day seen is what the newest month's arrays reach to.
     """
     target = f"{root}/array_metrics"
-    high_water = f"{root}/_last_day"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         updates = batch.withColumn("month_start", F.trunc("date", "month"))
         months = {v[0] for v in touched_partitions(updates, ["month_start"])}
         if not months:
             return
-        stored_last = try_read_stored(spark, high_water, HIGH_WATER)
-        previous = stored_last.first()[0] if stored_last is not None else None
+        previous = _last_stored_day(spark, target)
         batch_last = updates.agg(F.max("date")).first()[0]
         last = max(batch_last, previous) if previous else batch_last
         if previous and last > previous:
@@ -204,11 +216,11 @@ def run_array_metrics(spark: SparkSession, stream: DataFrame, root: str) -> str:
         )
         rows = joined.select(
             "user_id", "month_start", F.lit(METRIC).alias("metric_name"), arr.alias("metrics_array")
-        ).checkpoint()
-        write_partitions(rows, target, ["month_start", "metric_name"])
-        spark.createDataFrame([(last,)], HIGH_WATER).write.mode("overwrite").parquet(high_water)
+        )
+        with staged(rows, "arrays") as merged:
+            write_partitions(merged, target, ["month_start", "metric_name"])
 
-    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint_arrays")
+    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(computed_once(sink)), f"{root}/_checkpoint_arrays")
     return target
 
 

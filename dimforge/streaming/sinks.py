@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimforge.sources.tables import try_read_stored, write_partitions
+from dimforge.workspace import staged
+
+
+def computed_once(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A sink that keeps its batch while it works, so that its several actions
+    don't each repeat the scan and the aggregation behind it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
 
 
 def touched_partitions(batch: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
@@ -52,5 +67,7 @@ def replace_keys(
         kept = stored.where(partition_filter(partition_by, values)).join(
             batch.select(*keys), list(keys), "left_anti"
         )
-        merged = kept.unionByName(batch).checkpoint()
+        with staged(kept.unionByName(batch), "upsert") as merged:
+            write_partitions(merged, table, list(partition_by))
+        return
     write_partitions(merged, table, list(partition_by))
