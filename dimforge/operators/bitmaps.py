@@ -168,6 +168,52 @@ def recent_activity(
     )
 
 
+def activity_changes(active: DataFrame, windows: dict[str, int], *, key: str = "user_id", day: str = "date_active") -> DataFrame:
+    """Per calendar day and window: active keys, and who came, came back or left.
+
+    ``active`` holds distinct (key, day) pairs.  A key is active in a window of
+    ``n`` days on its active day ``a`` and the ``n - 1`` days after it.  So it
+    leaves on ``a + n`` unless it is active again by then, and it comes back on
+    ``a`` when its previous active day is more than ``n`` days ago.  Each pair
+    emits these changes for every window, and their running sum is the exact
+    number of active keys: the work grows with the pairs, not with pairs times
+    window length.
+
+    The running sum is a window over the totals of one day each, so its
+    partitions are bounded by the calendar, not by the data.  ``flag`` names the
+    window; days without activity have rows too.
+    """
+    by_day = Window.partitionBy(key).orderBy(day)
+    pairs = active.select(
+        F.col(day).alias("_a"), F.lag(day).over(by_day).alias("_p"), F.lead(day).over(by_day).alias("_b")
+    )
+    none = F.lit(0)
+    changes = []
+    for name, n in windows.items():
+        came = F.col("_p").isNull().cast("int")
+        back = F.coalesce(F.datediff("_a", "_p") > n, F.lit(False)).cast("int")
+        left = F.coalesce(F.datediff("_b", "_a") > n, F.lit(True)).cast("int")
+        for date, counts in ((F.col("_a"), (came, back, none, F.lit(1))), (F.date_add("_a", n), (none, none, left, none))):
+            named = zip(counts, ("new_users", "returned_users", "churned_users", "_seen"))
+            changes.append(F.struct(date.alias("_d"), F.lit(name).alias("flag"), *[c.alias(as_) for c, as_ in named]))
+    moves = ["new_users", "returned_users", "churned_users"]
+    per_day = pairs.select(F.inline(F.array(*changes))).groupBy("flag", "_d").agg(*[F.sum(c).alias(c) for c in [*moves, "_seen"]])
+    days = Window.partitionBy("flag").orderBy("_d")
+    last = F.max(F.when(F.col("_seen") > 0, F.col("_d"))).over(Window.partitionBy("flag"))
+    totals = per_day.select(
+        "flag", "_d", *moves,
+        F.sum(F.col("new_users") + F.col("returned_users") - F.col("churned_users")).over(days).alias("active_users"),
+        F.date_sub(F.lead("_d").over(days), 1).alias("_until"),
+        last.alias("_last"),
+    ).where(F.col("_d") <= F.col("_last"))
+    # Nothing changes between one day with changes and the next.
+    filled = totals.withColumn("date", F.explode(F.sequence("_d", F.least("_until", "_last"))))
+    return filled.select(
+        "date", "flag", "active_users",
+        *[F.when(F.col("date") == F.col("_d"), F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in moves],
+    )
+
+
 def active_user_counts(
     active: DataFrame,
     *,
@@ -175,48 +221,16 @@ def active_user_counts(
     day: str = "date_active",
     windows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Distinct active keys per day over trailing windows of ``n`` days.
-
-    ``active`` holds distinct (key, day) pairs.  For each pair with active
-    day ``a`` and the key's next active day ``b``, the key is the most recent
-    activity of ``a`` on days ``a .. b - 1``; it counts in window ``n`` on days
-    ``a .. min(a + n, b) - 1``.  Those intervals never overlap for one key, so
-    each pair emits one +1 at ``a`` and one -1 per window where the interval
-    ends, and a running sum over the calendar gives exact distinct counts.
-    The work grows with the number of pairs, not pairs times window length.
-
-    The running sum is a window over the per-day totals, one row per calendar
-    day between the first and last active day, so its single partition is
-    bounded by the calendar, not by the data.
-    """
+    """Distinct active keys per day over trailing windows of ``n`` days, one
+    column for each window, from distinct (key, day) pairs."""
     windows = windows or {
         "daily_active_users": 1,
         "weekly_active_users": 7,
         "monthly_active_users": 32,
     }
-    names = list(windows)
-    nxt = F.lead(day).over(Window.partitionBy(key).orderBy(day))
-    pairs = active.select(F.col(day).alias("_a"), nxt.alias("_b"))
-    deltas = [F.struct(F.col("_a").alias("d"), *[F.lit(1).alias(n) for n in names])]
-    for i, (name, n) in enumerate(windows.items()):
-        stop = F.least(F.date_add("_a", n), F.coalesce("_b", F.date_add("_a", n)))
-        deltas.append(
-            F.struct(stop.alias("d"), *[F.lit(-1 if j == i else 0).alias(m) for j, m in enumerate(names)])
-        )
-    per_day = (
-        pairs.select(F.inline(F.array(*deltas)))
-        .groupBy("d")
-        .agg(*[F.sum(n).alias(n) for n in names])
-    )
-    bounds = active.agg(F.min(day).alias("_f"), F.max(day).alias("_l"))
-    calendar = bounds.select(F.explode(F.sequence("_f", "_l")).alias("d"))
-    running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar.join(per_day, "d", "left")
-        .select(
-            F.col("d").alias("date"),
-            *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).cast("bigint").alias(n) for n in names],
-        )
+    per_window = activity_changes(active, windows, key=key, day=day)
+    return per_window.groupBy("date").agg(
+        *[F.max(F.when(F.col("flag") == name, F.col("active_users"))).alias(name) for name in windows]
     )
 
 

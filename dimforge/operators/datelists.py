@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -122,3 +122,29 @@ def datelist_latest(
         .agg(_desc_days(day).alias(list_col))
         .withColumn(date_col, F.lit(end))
     )
+
+
+def cohort_retention(snapshot: DataFrame, *, list_col: str = "dates_active", date_col: str = "date") -> DataFrame:
+    """How many keys of each first active day are active again ``k`` days later.
+
+    One row per cohort and day through the snapshot's day, idle days included.
+    Each list adds one count per active day before the shuffle; what follows is
+    bounded by the calendar.
+    """
+    first = F.array_min(list_col)
+    counts = (
+        snapshot.select(first.alias("first_active_date"), F.col(date_col).alias("_last"), F.explode(list_col).alias("_day"))
+        .groupBy("first_active_date", F.datediff("_day", "first_active_date").alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.datediff(F.max("_last"), "first_active_date").alias("_end"))
+    )
+    curve = Window.partitionBy("first_active_date").orderBy("_k")
+    until = F.coalesce(F.lead("_k").over(curve) - 1, F.col("_end"))
+    return (
+        counts.withColumns({"_until": until, "cohort_users": F.first("_n").over(curve)})
+        .withColumn("days_since_first", F.explode(F.sequence("_k", "_until")))
+        .withColumn("active_users", F.when(F.col("days_since_first") == F.col("_k"), F.col("_n")).otherwise(F.lit(0)))
+        .select(
+            "first_active_date", "days_since_first", "cohort_users", "active_users",
+            (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+        )
+    )

@@ -18,12 +18,14 @@ from dimforge.operators.bitmaps import (
     active_user_counts,
     activity_bitmap,
     activity_calendar,
+    activity_changes,
     activity_flags,
     approx_active_users,
     recent_activity,
     month_bounded_bitmap,
 )
 from dimforge.operators.datelists import (
+    cohort_retention as cohort_curves,
     daily_active,
     datelist_latest,
     datelist_snapshots,
@@ -36,6 +38,7 @@ from dimforge.functions.timefmt import parse_event_time
 from dimforge.sources.readers import read_table
 from dimforge.sources.tables import (
     MissingPeriod,
+    latest_partition,
     read_stored,
     resume_point,
     stored_or_empty,
@@ -106,6 +109,15 @@ def active_user_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_user_counts(active_pairs(events(spark, data_dir), as_text=False))
 
 
+def user_churn_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who became active, came back or lapsed on each day of the log, by
+    the daily, weekly and monthly activity flags."""
+    windows = {"daily": 1, "weekly": 7, "monthly": 32}
+    return activity_changes(active_pairs(events(spark, data_dir), as_text=False), windows).select(
+        "date", "flag", "active_users", "new_users", "returned_users", "churned_users"
+    )
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active users per day."""
     counted = counted_events(events(spark, data_dir))
@@ -269,7 +281,16 @@ def users_cumulated_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
     last = lists.agg(F.max(F.element_at("dates_active", 1))).first()[0]
-    return lists.withColumn("date", F.lit(last))
+    return lists.withColumn("date", F.lit(last).cast("date"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Retention curve of each day's new users, from the current date lists: the
+    latest snapshot of ``table``, or, without one, the same from the event log."""
+    if table:
+        day = latest_partition(spark, table, USERS_CUMULATED, "date")
+        return cohort_curves(_stored_snapshot(spark, table, day))
+    return cohort_curves(users_cumulated_latest(spark, data_dir))
 
 
 def restate_users_cumulated(spark: SparkSession, events_df: DataFrame, table: str, from_day: dt.date) -> dt.date:
@@ -349,23 +370,21 @@ def user_activity_bitmap_history(spark: SparkSession, data_dir: str) -> DataFram
 
     One row per user and day from the user's first active day to the last
     day of data: the churn view over the whole history, each day's activity
-    of the past 32 days packed into one integer.  Each row is cut from the
-    user's collected days, so no day's events are read twice.
+    of the past 32 days packed into one integer.  Each active day brings the
+    31 active days before it and fills the days up to the next, so a row costs
+    the same however long the history is.
     """
-    pairs = active_pairs(events(spark, data_dir))
+    pairs = active_pairs(events(spark, data_dir)).checkpoint()
     last = pairs.agg(F.max("date_active")).first()[0]
-    per_user = pairs.groupBy("user_id").agg(
-        F.collect_list("date_active").alias("_days"), F.min("date_active").alias("_first")
-    )
-    rows = per_user.withColumn("date", F.explode(F.sequence("_first", F.lit(last))))
-    recent = rows.select(
+    days = Window.partitionBy("user_id").orderBy("date_active")
+    recent = pairs.select(
         "user_id",
-        "date",
-        F.filter(
-            "_days", lambda d: (d <= F.col("date")) & (d >= F.date_sub(F.col("date"), 31))
-        ).alias("dates_active"),
+        "date_active",
+        F.collect_list("date_active").over(days.rowsBetween(-31, 0)).alias("dates_active"),
+        F.coalesce(F.date_sub(F.lead("date_active").over(days), 1), F.lit(last).cast("date")).alias("_until"),
     )
-    return activity_flags(activity_bitmap(recent, F.col("date"))).select("date", *BITMAP_COLUMNS)
+    rows = recent.withColumn("date", F.explode(F.sequence("date_active", "_until")))
+    return activity_flags(activity_bitmap(rows, F.col("date"))).select("date", *BITMAP_COLUMNS)
 
 
 def active_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,6 +153,39 @@ def player_season_box_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def game_fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts summed for the league, each season, team and player on a team.
+
+    Facts are summed once per player, team and season; the higher levels add up
+    those few rows, and count a player with two teams once.
+    """
+    keys = ["dim_season", "dim_team_id", "dim_player_id"]
+    sums = ["appearances", "not_with_team", "points", "minutes"]
+    players = fact(spark, data_dir).groupBy(*keys).agg(
+        F.max("dim_player_name").alias("_name"),
+        F.count("m_pts").alias("appearances"),
+        F.count_if("dim_not_with_team").alias("not_with_team"),
+        F.sum("m_pts").alias("points"),
+        F.sum("m_minutes").alias("minutes"),
+    )
+    levels = {"all": 0, "season": 1, "team": 2, "player": 3}
+    sets = [[F.col(k) for k in keys[:n]] for n in levels.values()]
+    summed = players.withColumn("_player", F.col("dim_player_id")).groupingSets(sets, *keys).agg(
+        F.element_at(F.array(*[F.lit(name) for name in levels]), 4 - sum(F.grouping(k).cast("int") for k in keys)).alias("level"),
+        F.max("_name").alias("_name"),
+        F.count_distinct("_player").alias("players"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+    teams = read_table(spark, data_dir, "teams").select(
+        F.col("team_id").alias("dim_team_id"), F.col("abbreviation").alias("team_abbreviation")
+    )
+    return summed.join(teams, "dim_team_id", "left").select(
+        "level", *keys, "team_abbreviation",
+        F.when(F.col("level") == "player", F.col("_name")).alias("dim_player_name"),
+        "players", *sums,
+    )
+
+
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One box-score row per game, team and player (no join, no parsing)."""
     return drop_copies(game_details(spark, data_dir), DETAIL_KEY).select(*GAME_DETAILS.fieldNames())

@@ -109,11 +109,14 @@ def step_players(spark: SparkSession, recs: DataFrame, table: str, season: int)
     write_partitions(rows, table, ["current_season"])
 
 
-def players_cumulative_step(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """The last season's snapshot made by one step from the season before."""
+def players_cumulative_step(
+    spark: SparkSession, data_dir: str, table: str | None = None, season: int | None = None
+) -> DataFrame:
+    """The snapshot of ``season`` (default: the last), made by one step from the
+    season before."""
     table = table or new_location(spark, "players")
     recs = player_records(spark, data_dir)
-    _, last = season_bounds(recs)
+    last = season or season_bounds(recs)[1]
     if try_read_stored(spark, table, PLAYERS) is None:
         seed = cumulative_dim_backfill(recs, PLAYER_SPEC, last - 1, start=last - 1)
         write_partitions(seed, table, ["current_season"])

@@ -76,6 +76,28 @@ def array_metrics_backfill(spark: SparkSession, data_dir: str, table: str | None
     return stored_or_empty(spark, table, ARRAY_METRICS)
 
 
+def array_metrics_multi(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Two metrics side by side in the monthly arrays: site hits and hosts visited.
+
+    One scan of the log gives both.  Months whose site hits are stored already
+    keep them as they are; the partitions of ``hosts`` are replaced.
+    """
+    table = table or new_location(spark, "array_metrics")
+    counted = counted_events(events(spark, data_dir))
+    # Counted per host first, so that a busy user's events shrink before the shuffle.
+    per_host = counted.groupBy("user_id", F.col("event_date").alias("date"), "host").agg(F.count(F.lit(1)).alias("_n"))
+    daily = per_host.groupBy("user_id", "date").agg(F.sum("_n").alias(METRIC), F.count("host").alias("hosts")).checkpoint()
+    last_day = daily.agg(F.max("date")).first()[0]
+    if last_day is None:
+        return stored_or_empty(spark, table, ARRAY_METRICS)
+    stored = stored_or_empty(spark, table, ARRAY_METRICS).where(F.col("metric_name") == METRIC)
+    months = [r[0] for r in stored.select("month_start").distinct().collect()]
+    hits = metric_array_backfill(daily, last_day, METRIC, value=METRIC).where(~F.col("month_start").isin(months))
+    hosts = metric_array_backfill(daily, last_day, "hosts", value="hosts")
+    write_partitions(hits.unionByName(hosts), table, ["month_start", "metric_name"], spread_by=["user_id"])
+    return read_stored(spark, table, ARRAY_METRICS)
+
+
 def step_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, day: dt.date) -> None:
     """Upsert one day into the stored arrays.
 
