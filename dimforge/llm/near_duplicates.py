@@ -8,9 +8,12 @@ are compared on their full sets, and only similarities at or above the threshold
 count as links.  Documents connected by links form a group.
 
 Documents with equal sets are linked through one of them.  Candidates meet in the
-group of the smallest document of their table entry, and large groups are
-compared block by block, so no task holds a group whole and pairs are never
-written out.
+group of the smallest document of their table entry, its center.  A large group
+is cut into blocks, and each block is compared with the center and within itself.
+Members connected to the center that way need no further comparison with each
+other; only the rest are compared with every block.  So a large group of near
+copies costs about one row for each member, no task holds a group whole, and
+pairs are never written out.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import store, table, text_batches
@@ -112,9 +115,9 @@ def _sketches(docs: DataFrame, words: int, halves: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _candidate_groups(sets: DataFrame, halves: int) -> DataFrame:
-    """For each set that shares a table entry with another, the groups it takes
-    part in: doc_id, set_id, groups (center, block, blocks)."""
+def _candidate_groups(sets: DataFrame, halves: int, block: int) -> DataFrame:
+    """Sets that share a table entry with another, by group: center, doc_id, its
+    block, and the number of blocks."""
     pairs = F.explode(
         F.flatten(
             F.transform(
@@ -132,19 +135,15 @@ def _candidate_groups(sets: DataFrame, halves: int) -> DataFrame:
         "table-entries",
     )
     members = store(entries.join(centers, "entry").select("center", "doc_id").distinct(), "candidates")
-    blocks = members.groupBy("center").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id", "center"), F.col("blocks"))
-    return (
-        members.join(store(blocks, "candidate-groups"), "center")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("center", block.alias("block"), "blocks")).alias("groups"))
-        .join(sets.select("doc_id", "set_id"), "doc_id")
+    blocks = members.groupBy("center").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    return members.join(store(blocks, "group-sizes"), "center").select(
+        "center", "doc_id", F.pmod(F.xxhash64("doc_id", "center"), F.col("blocks")).alias("block"), "blocks"
     )
 
 
 def _linked(percent: int):
-    """Compares all sets of a group (or of two of its blocks) and returns each
-    linked document with the smallest one it is connected to there."""
+    """Compares all sets that meet in one place and returns each document (``a``)
+    with the smallest one it is connected to there (``b``, itself if none)."""
 
     def run(rows: pa.Table) -> pa.Table:
         ids = rows["doc_id"].to_numpy()
@@ -175,42 +174,77 @@ def _linked(percent: int):
             if (low == label).all():
                 break
             label = low
-        moved = label != np.arange(len(ids))
-        return pa.table({"a": pa.array(ids[moved]), "b": pa.array(ids[label[moved]])})
+        return pa.table({"center": rows["center"], "a": pa.array(ids), "b": pa.array(ids[label])})
 
     return run
 
 
-def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+def _compared(docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare documents that meet in a place: center, a, b.
+
+    ``places`` has doc_id, set_id and an array of (center, blocks, parts); the
+    document is in every place (center, one of blocks, one of parts).
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, 1 << 20):
             sets = shingle_sets(texts, words)
             same = [_set_id(s) == x for s, x in zip(sets, batch.column("set_id").to_pylist())]
             out = pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("groups"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["doc_id", "groups", "shingles"],
+                [batch.column("doc_id"), batch.column("places"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["doc_id", "places", "shingles"],
             )
             yield out.filter(pa.array(same))
 
-    schema = "doc_id long, groups array<struct<center:long,block:long,blocks:long>>, shingles binary"
-    # Both sides grow with the corpus, so neither is sent to every executor.
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(groups.hint("merge"), "doc_id")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("g.blocks") - 1)).alias("other")
+    schema = "doc_id long, places array<struct<center:long,blocks:array<long>,parts:array<long>>>, shingles binary"
     return (
-        wanted.select("doc_id", "groups", "set_id", "text")
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .join(places, "doc_id")
+        .select("doc_id", "places", "set_id", "text")
         .mapInArrow(run, schema)
-        .select("doc_id", "shingles", F.explode("groups").alias("g"))
-        .select("doc_id", "shingles", "g", other)
-        .select(
-            "doc_id",
-            "shingles",
-            F.col("g.center").alias("center"),
-            F.least("g.block", "other").alias("low"),
-            F.greatest("g.block", "other").alias("high"),
-        )
-        .groupBy("center", "low", "high")
-        .applyInArrow(_linked(percent), "a long, b long")
+        .select("doc_id", "shingles", F.explode("places").alias("at"))
+        .select("doc_id", "shingles", "at.center", "at.parts", F.explode("at.blocks").alias("block"))
+        .select("doc_id", "shingles", "center", "block", F.explode("parts").alias("part"))
+        .groupBy("center", "block", "part")
+        .applyInArrow(_linked(percent), "center long, a long, b long")
+    )
+
+
+def _links(docs: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Links (a, b) that connect whatever is connected within each group."""
+
+    def places(rows: DataFrame, name: str) -> DataFrame:
+        at = F.collect_list(F.struct("center", "blocks", "parts")).alias("places")
+        return store(rows.groupBy("doc_id").agg(at).join(sets.select("doc_id", "set_id"), "doc_id"), name)
+
+    def all_of(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    in_block = F.array("block")
+    is_center = F.col("doc_id") == F.col("center")
+    by_block = members.select(
+        "doc_id",
+        "center",
+        F.when(is_center, all_of("blocks")).otherwise(in_block).alias("blocks"),
+        F.array(F.lit(0).cast("long")).alias("parts"),
+    )
+    # Both sides grow with the corpus, so neither is sent to every executor.
+    near = store(_compared(docs, places(by_block, "blocks").hint("merge"), words, percent), "links-in-blocks")
+    links = near.filter("a <> b").select("a", "b")
+
+    apart = near.filter("b <> center").select("center", F.col("a").alias("doc_id")).distinct()
+    rest = store(members.filter("blocks > 1").join(apart, ["center", "doc_id"]), "apart-from-center")
+    if rest.isEmpty():
+        return links
+    parts = store(rest.groupBy("center").agg(F.ceil(F.count("*") / block).alias("parts")), "parts-apart")
+    part = F.pmod(F.xxhash64("center", "doc_id"), F.col("parts"))
+    across = (
+        members.join(parts, "center")
+        .select("doc_id", "center", in_block.alias("blocks"), all_of("parts").alias("parts"))
+        .union(rest.join(parts, "center").select("doc_id", "center", all_of("blocks"), F.array(part)))
     )
+    more = store(_compared(docs, places(across, "blocks-and-parts"), words, percent), "links-across-blocks")
+    return links.union(more.filter("a <> b").select("a", "b"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -237,7 +271,7 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, words: int = 5, percent: int = 80, halves: int = HALVES
+    docs: DataFrame, *, words: int = 5, percent: int = 80, halves: int = HALVES, block: int = BLOCK
 ) -> DataFrame:
     """The group of every document: doc_id, n_shingles, component_id.
 
@@ -245,7 +279,8 @@ def near_duplicate_groups(
     ``percent`` / 100 or more are linked; ``component_id`` is the smallest doc_id
     reachable.  Texts that are null or without words are linked with nothing.  A
     repeated doc_id counts as one document; a null one is in no group (null).
-    More ``halves`` find more of the pairs near the threshold.
+    More ``halves`` find more of the pairs near the threshold.  ``block`` is about
+    how many documents of a large group are compared at a time.
     """
     sketches = store(_sketches(docs, words, halves), "sketches")
     sets = store(
@@ -254,9 +289,8 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")),
         "distinct-sets",
     )
-    groups = store(_candidate_groups(sets, halves), "candidate-sets")
-    links = store(_links(docs, groups, words, percent), "verified-links")
-    components = connected(links).withColumnRenamed("doc_id", "of")
+    members = store(_candidate_groups(sets, halves, block), "candidate-groups")
+    components = connected(_links(docs, sets, members, words, percent, block)).withColumnRenamed("doc_id", "of")
     of_set = store(
         sets.select("set_id", "doc_id")
         .join(components, F.col("doc_id") == F.col("of"), "left")

@@ -30,7 +30,8 @@ def documents(spark, texts, sources=None):
 ODD = [None, "", " ", "\n\n", "é", "one", "one", "x " * 3000]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
+def test_near_duplicates_match_brute_force(spark, block):
     base = prose(1, 120).split()
     texts = [*ODD, *[prose(s, 60) for s in range(20)]]
     for k in range(30):
@@ -39,7 +40,8 @@ def test_near_duplicates_match_brute_force(spark):
             w[random.Random(k * 31 + _).randrange(len(w))] = f"new{k}{_}"
         texts.append(" ".join(w).upper() if k % 3 else " ".join(w))
     texts.append(texts[-1])
-    got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(documents(spark, texts), words=3, percent=85).collect()}
+    groups = near_duplicates.near_duplicate_groups(documents(spark, texts), words=3, percent=85, block=block)
+    got = {r.doc_id: r for r in groups.collect()}
     sets = []
     for t in texts:
         w = (t or "").lower().split()
