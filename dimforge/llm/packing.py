@@ -15,6 +15,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -28,25 +29,24 @@ from dimforge.llm.common import store, table, text_batches
 CAPACITY = 1024
 END = 2
 GROUP = 60_000
-SPECIAL = ("<|endoftext|>",)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def token_encoder(path: str) -> Callable[[str], list[int]]:
-    """Text to ids by a byte-level BPE tokenizer file; strings of special tokens
-    in a text are ordinary text."""
-    model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]
+    """Text to ids by a byte-level BPE tokenizer file; where a text holds the
+    string of an added token, that token's id stands for it."""
+    tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))
+    added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     # The file writes each byte as a printable character: itself, or one of
     # those from 256 on for bytes that don't print.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte[c] for c in w): i for w, i in model["vocab"].items() if w not in SPECIAL}
-    return tiktoken.Encoding(
-        "documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+    ranks = {bytes(byte[c] for c in w): i for w, i in tokenizer["model"]["vocab"].items() if w not in added}
+    encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special=set(added), disallowed_special=())
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:

@@ -4,6 +4,7 @@ accuracy, on small texts made up for the tests."""
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -132,6 +133,21 @@ def test_packing_keeps_every_token_and_its_bound(spark):
     assert bound <= len(bins) <= 1.02 * bound
 
 
+def test_added_tokens_in_a_text_keep_their_ids(spark):
+    r = random.Random(4)  # made-up texts full of control strings
+    bits = ["<|endoftext|>", "<|", "|>", "endoftext", " ", "\n", "é", "one", " two", "7", "'s"]
+    texts = ["x <|endoftext|> y", "<|endoftext|>" * 2000, *["".join(r.choices(bits, k=r.randrange(30))) for _ in range(300)]]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = packing.token_encoder(path)
+    assert encode(texts[0]) == [87, 220, 50256, 331]
+    tokenizers = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
+    ids = [tokenizers.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [encode(t) for t in texts] == ids
+    for p in packing.cut_into_pieces(documents(spark, texts), path).collect():
+        piece = [*ids[p.doc_id], packing.END][p.start : p.start + p.length]
+        assert (len(piece), zlib.crc32(np.array(piece, "<u4").tobytes())) == (p.length, p.ids_crc32)
+
+
 def test_bounds_never_exceed_a_packing():
     for seed in range(20):
         x = np.random.default_rng(seed).integers(1, 1025, 60)
