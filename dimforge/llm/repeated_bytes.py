@@ -80,25 +80,25 @@ class Pack:
         return at[marks[at + PERIOD] > marks[at]]
 
 
-def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that puts hashes bucket by bucket, and where each bucket begins."""
+def _begins(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins among sorted hashes."""
     bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    order = np.argsort(bucket.astype(np.uint32), kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return np.searchsorted(bucket.astype(np.int64), np.arange(buckets + 1))
 
 
-def _flags(answers: list[dict] | None, keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Puts the buckets' answers back in the order of ``keys``."""
-    order, begins = _deal(keys, buckets)
-    out = np.zeros(len(keys), bool)
+def _flags(answers: list[dict] | None, hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of a pack's hashes occur more than once, in the pack itself or by
+    the buckets' answers in other packs too."""
+    keys, where, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    begins, out = _begins(keys, buckets), n > 1
     for a in answers or []:
         i, j = begins[a["bucket"]], begins[a["bucket"] + 1]
-        out[order[i:j]] = np.unpackbits(np.frombuffer(a["flags"], np.uint8), count=j - i).astype(bool)
-    return out
+        out[i:j] |= np.unpackbits(np.frombuffer(a["flags"], np.uint8), count=j - i).astype(bool)
+    return out[where]
 
 
 def _repeats(width: int):
-    """For one bucket: which keys of each pack occur more than once in it."""
+    """For one bucket: which keys of each pack another pack has too."""
 
     def run(rows: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k, np.uint8).reshape(-1, width) for k in rows["keys"].to_pylist()]
@@ -162,8 +162,11 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     keys = "pack long, bucket int, keys binary"
 
     def send(number: int, hashes: np.ndarray, width: int) -> pa.RecordBatch:
-        order, begins = _deal(hashes, buckets)
-        raw = hashes[order].view(np.uint8).reshape(-1, 8)[:, :width]
+        # Each key once: a long run of one character has the same key at every position.
+        hashes = np.sort(hashes)
+        hashes = hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
+        begins = _begins(hashes, buckets)
+        raw = hashes.view(np.uint8).reshape(-1, 8)[:, :width]
         full = np.flatnonzero(np.diff(begins))
         return pa.RecordBatch.from_arrays(
             [

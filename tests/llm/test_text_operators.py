@@ -74,6 +74,18 @@ def test_repeated_strings_match_brute_force(spark):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_a_run_of_one_character_sends_one_key(spark, monkeypatch):
+    stored, store = {}, repeated_bytes.store
+    monkeypatch.setattr(repeated_bytes, "store", lambda df, name: stored.setdefault(name, store(df, name)))
+    texts = ["-" * 300_000, prose(1, 30) + "-" * 200, prose(2, 30) + "-" * 199]
+    docs = documents(spark, texts).repartitionByRange(3, "doc_id")
+    got = {r.doc_id: r.n_removed for r in repeated_bytes.remove_repeated_strings(docs).collect()}
+    assert got == {0: 300_000, 1: 200, 2: 0}
+    for name in ("cover", "found"):  # a byte for each pack and bucket holds eight answers
+        answers = stored[name].select(F.explode(name).alias("a"))
+        assert answers.agg(F.sum(F.length("a.flags"))).first()[0] <= 3 * repeated_bytes.BUCKETS, name
+
+
 def test_difference_cover_holds_every_difference():
     cover = repeated_bytes.COVER
     assert {(a - b) % repeated_bytes.PERIOD for a in cover for b in cover} == set(range(repeated_bytes.PERIOD))
