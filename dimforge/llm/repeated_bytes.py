@@ -1,15 +1,15 @@
 """Removal of byte strings that occur more than once anywhere in a corpus.
 
-Suffixes of all texts are sorted by their first STRING bytes, one bucket at a
-time, so a task holds a bucket and never the corpus.  Most suffixes need no
-sorting.  A difference cover of the numbers modulo PERIOD holds positions such
+The first STRING bytes of suffixes are compared by their hashes, one bucket of
+hashes at a time, so a task holds a bucket and never the corpus.  Most suffixes
+need no comparing.  A difference cover of the numbers modulo PERIOD holds positions such
 that any two suffixes reach a covered position after the same number of steps,
-fewer than PERIOD.  The strings at covered positions, a tenth of all, are ranked
+fewer than PERIOD.  The strings at covered positions, a tenth of all, are compared
 first.  Only where such a string repeats can a longer one repeat, and only those
 suffixes enter the buckets.
 
 Texts are kept in packs, stored by bucket of their number, so that what the
-sorting finds can be joined to them without moving the texts again.
+buckets find can be joined to them without moving the texts again.
 """
 
 from __future__ import annotations
