@@ -236,19 +236,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit(docs: DataFrame, *, sample: int = 400, longest: int = 20_000) -> LanguageModels:
-    """Train on about ``sample`` documents of each language, of up to ``longest``
-    characters, drawn by a hash of the id from those not held out."""
-    known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+    """Train on about ``sample`` documents of each language, drawn by a hash of the
+    id from those that hold a letter and are not held out.
+
+    Of a longer document the models learn from ``longest`` characters, beginning
+    with its first letter, so a language of long texts alone is learned as well.
+    """
+    known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out())
     sizes = known.groupBy("lang").count().collect()
     if not sizes:
         return train({})
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], sample / r["count"])])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    rows = (
-        known.filter((drawn < share[F.col("lang")]) & (F.char_length("text") <= longest))
-        .select("doc_id", "lang", "text")
-        .collect()
-    )
+    passage = F.substring(F.regexp_extract("text", r"(?s)\p{L}.*", 0), 1, longest)
+    rows = known.filter(drawn < share[F.col("lang")]).select("doc_id", "lang", passage.alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for r in sorted(rows):
         samples.setdefault(r.lang, []).append(r.text)

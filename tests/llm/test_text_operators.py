@@ -228,6 +228,18 @@ def test_language_models_on_unseen_texts(spark):
     assert language.identify(documents(spark, texts[:1]), language.train({})).first().lang_pred == "und"
 
 
+def test_languages_of_long_texts_alone_are_learned(spark):
+    kinds = {"aa": WORDS, "bb": [w[::-1] for w in WORDS]}
+    rows = [(i, prose(i, 60, kinds["aa"]), "aa") for i in range(40)]
+    rows += [(i, "1 " * 15_000 + prose(i, 5000, kinds["bb"]), "bb") for i in range(40, 60)]
+    rows += [(i, "12 !", "bb") for i in range(60, 100)]
+    models = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    assert models.languages == ["aa", "bb"]
+    new = documents(spark, [prose(200 + i, 20, kinds[k]) for i in range(10) for k in kinds])
+    got = {r.doc_id: r.lang_pred for r in language.identify(new, models).collect()}
+    assert all(got[i] == ("aa", "bb")[i % 2] for i in range(20))
+
+
 def test_quality_network_on_unseen_texts(spark):
     texts = [prose(i, 90) if i % 2 else prose(i, 90).upper().replace(" ", "!! ") for i in range(120)]
     net = quality.train(texts, np.arange(120) % 2)
