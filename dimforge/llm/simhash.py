@@ -7,8 +7,9 @@ goes from the root down and adds up the differing bits of the nodes on its way.
 Where they exceed the limit, the whole group below is left out.
 
 The upper part of the tree is small (at most ``NODES`` nodes) and goes to every
-task.  There each fingerprint finds the nodes that may hold a partner.  The rows
-then meet by node, and each task builds and searches the tree below its own.
+task.  There each fingerprint finds the nodes that may hold a partner, and goes
+there in a pack with its neighbours, most of which have the same way.  Each task
+then builds and searches the tree below one node.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from dimforge.llm.near_duplicates import connected
 SHINGLE = 3
 DIFFERENT = 2
 FAN = 16
-NODE = 4096  # fingerprints below a node of the upper tree, in a small corpus
+NODE = 1 << 14  # fingerprints below a node of the upper tree, in a small corpus
 NODES = 1 << 18
+VISITS = 16  # visitors of a node that a task takes, in multiples of its members
+FRONT = 1 << 17  # places in a tree that a search looks at together
 PIECE = 1 << 20
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -98,19 +101,27 @@ class Tree:
             held = np.repeat(levels[k + 1][1], FAN)[: len(mask)] if k + 1 < len(levels) else np.uint64(0)
             self.levels.append((bits, mask & ~held))
 
-    def search(self, codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (position in ``codes``, leaf) that differ in ``limit`` known bits at most."""
-        who = np.arange(len(codes))
-        node, apart = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint8)
-        for bits, mask in self.levels:
+    def search(self, codes: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All (position in ``codes``, leaf) that differ in ``limit`` known bits at
+        most, a bounded number at a time."""
+        todo = [(0, np.arange(len(codes)), np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint8))]
+        while todo:
+            level, *front = todo.pop()
+            if len(front[0]) > FRONT:
+                todo += [(level, *(x[a : a + FRONT] for x in front)) for a in range(0, len(front[0]), FRONT)]
+                continue
+            bits, mask = self.levels[level]
+            who, node, apart = front
             below = node[:, None] * FAN + np.arange(FAN)
             inside = below < len(bits)
-            who, apart, node = (np.repeat(x, FAN)[inside.ravel()] for x in (who, apart, node))
             node = below[inside]
+            who, apart = (np.repeat(x, FAN)[inside.ravel()] for x in (who, apart))
             apart = apart + np.bitwise_count((codes[who] ^ bits[node]) & mask[node])
             near = apart <= limit
-            who, node, apart = who[near], node[near], apart[near]
-        return who, node
+            if level + 1 == len(self.levels):
+                yield who[near], node[near]
+            else:
+                todo.append((level + 1, who[near], node[near], apart[near]))
 
 
 def _union(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -131,21 +142,19 @@ def _matches(limit: int):
     returns every fingerprint that has partners with one it is connected to."""
 
     def run(rows: pa.Table) -> pa.Table:
-        visits, codes = rows["visits"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-        rank = codes.copy()
+        packs = zip(rows["visits"].to_pylist(), rows["codes"].to_pylist())
+        members, visitors = [], []
+        for visits, codes in packs:
+            (visitors if visits else members).append(np.frombuffer(codes, np.uint64))
+        members = np.concatenate(members)
+        rank = members.copy()
         for shift in (1, 2, 4, 8, 16, 32):
             rank ^= rank >> np.uint64(shift)
-        order = np.lexsort([rank, visits])
-        visits, codes = visits[order], codes[order]
-        members = int(np.searchsorted(visits, True))
+        members = members[np.argsort(rank)]
+        codes = np.concatenate([members, *visitors])
         label = np.arange(len(codes))
-        if members:
-            tree = Tree(codes[:members], np.full(members, ~np.uint64(0)))
-            # Even if every member is near, a block of searches stays small.
-            block = max(1, (1 << 22) // members)
-            for a in range(0, len(codes), block):
-                who, leaf = tree.search(codes[a : a + block], limit)
-                label = _union(label, who + a, leaf)
+        for who, leaf in Tree(members, np.full(len(members), ~np.uint64(0))).search(codes, limit):
+            label = _union(label, who, leaf)
         linked = label != np.arange(len(codes))
         codes = codes.view(np.int64)
         return pa.table({"a": pa.array(codes[linked]), "b": pa.array(codes[label[linked]])})
@@ -176,29 +185,33 @@ def links(codes: DataFrame, limit: int = DIFFERENT, node: int = NODE) -> DataFra
     ones, zeros = (upper[c].to_numpy().view(np.uint64) for c in ("ones", "zeros"))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = Tree(ones, ones | zeros) if len(names) else None
+        tree = Tree(ones, ones | zeros)
         for batch in batches:
             home = np.searchsorted(names, batch.column("node").to_numpy())
             codes = batch.column("fingerprint").to_numpy().view(np.uint64)
-            for a in range(0, len(codes), 1024):
-                who, to = tree.search(codes[a : a + 1024], limit)
-                who += a
+            for who, to in tree.search(codes, limit):
                 # Of two nodes, one visits the other: which one, changes from pair to pair.
                 goes = (home[who] == to) | ((home[who] < to) == ((home[who] + to) % 2 == 1))
                 who, to = who[goes], to[goes]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[to]), pa.array(codes[who].view(np.int64)), pa.array(home[who] != to)],
-                    names=["node", "fingerprint", "visits"],
+                pack = 2 * to + (home[who] != to)
+                order = np.argsort(pack, kind="stable")
+                packs, starts = np.unique(pack[order], return_index=True)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "node": pa.array(names[packs // 2], pa.int64()),
+                        "visits": pa.array(packs % 2 == 1),
+                        "codes": pa.array([x.tobytes() for x in np.split(codes[who[order]], starts[1:])][: len(packs)], pa.binary()),
+                    }
                 )
 
-    routed = store(leaves.mapInArrow(route, "node long, fingerprint long, visits boolean"), "visits")
+    routed = store(leaves.mapInArrow(route, "node long, visits boolean, codes binary"), "visits")
     # A node with many visitors is copied, and each copy takes a share of them.
-    copies = F.greatest(F.lit(1), F.ceil(F.count_if("visits") / (64 * size)))
-    shares = store(routed.groupBy("node").agg(copies.alias("copies")), "node-copies")
+    visitors = F.sum(F.when(F.col("visits"), F.length("codes") / 8).otherwise(0))
+    shares = routed.groupBy("node").agg(F.greatest(F.lit(1), F.ceil(visitors / (VISITS * size))).alias("copies"))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)
-    share = F.pmod(F.xxhash64("fingerprint"), F.col("copies"))
+    share = F.pmod(F.xxhash64("codes"), F.col("copies"))
     return (
-        routed.join(shares, "node")
+        routed.join(store(shares, "node-copies"), "node")
         .withColumn("share", F.explode(F.when(F.col("visits"), F.array(share)).otherwise(everywhere)))
         .groupBy("node", "share")
         .applyInArrow(_matches(limit), "a long, b long")
