@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.tables import conform_schema
 from dimforge.functions.tiers import SCORING_CLASSES
-from dimforge.operators.metric_arrays import metric_array_backfill
 from dimforge.plans.activity import (
     active_day_bounds,
     BITMAP_COLUMNS,
@@ -27,7 +26,7 @@ from dimforge.plans.activity import (
     step_users_cumulated,
 )
 from dimforge.plans.players import snapshots
-from dimforge.plans.site_hits import METRIC, site_hit_counts, step_array_metrics
+from dimforge.plans.site_hits import site_hit_counts, step_array_metrics, store_arrays
 from dimforge.plans.stored import ACTIVITY_BITMAPS, PLAYER_SNAPSHOTS
 from dimforge.sources.tables import read_stored, write_partitions
 from dimforge.workspace import is_folder, new_location
@@ -69,8 +68,7 @@ def daily_activity_refresh(spark: SparkSession, data_dir: str, root: str | None
         counts = site_hit_counts(ev).persist()
         pairs = counts.select(F.col("user_id").cast("string").alias("user_id"), F.col("date").alias("date_active"))
         seed_snapshot(pairs, tables["users_table"], last - ONE_DAY)
-        seed = metric_array_backfill(counts, last - ONE_DAY, METRIC)
-        write_partitions(seed, tables["metrics_table"], ["month_start", "metric_name"])
+        store_arrays(counts, tables["metrics_table"], last - ONE_DAY)
         counts.unpersist()
     refresh_day(spark, ev, last, **tables)
     stored = read_stored(spark, tables["bitmaps_table"], ACTIVITY_BITMAPS)

@@ -21,20 +21,21 @@ from dimforge.operators.metric_arrays import (
     explode_metric_array,
     metric_array_backfill,
     metric_array_step,
+    month_length,
     sum_metric_arrays,
 )
 from dimforge.plans.activity import active_day_bounds, events
 from dimforge.plans.stored import ARRAY_METRICS
-from dimforge.sources.tables import latest_partition, read_stored, stored_or_empty, try_read_stored, write_partitions
-from dimforge.workspace import new_location, staged
-
-from dimforge.sources.schemas import DATE, table
+from dimforge.sources.replacements import finish_replacements, held_through, note_through, replace_read_partitions
+from dimforge.sources.tables import (
+    MissingPeriod, latest_partition, read_stored, stored_or_empty, try_read_stored, write_partitions,
+)
+from dimforge.workspace import new_location
 
 METRIC = "site_hits"
 ONE_DAY = dt.timedelta(days=1)
 MAX_MONTH_DAYS = 31
-# Layout of the table of days already applied by the daily upsert loop.
-_PROGRESS = table(("day", DATE))
+PARTITIONS = ["month_start", "metric_name"]
 
 
 def site_hit_counts(events_df: DataFrame, first_day=None, last_day=None) -> DataFrame:
@@ -47,8 +48,8 @@ def daily_site_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_hit_counts(events(spark, data_dir))
 
 
-def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) -> DataFrame:
-    """The monthly site-hit arrays through ``last_day`` (default: last day of data).
+def _counts_through(events_df: DataFrame, last_day: dt.date | None) -> tuple[DataFrame, dt.date | None]:
+    """Daily counts and the day they reach to (default: last day of data).
 
     Without ``last_day`` the daily counts are stored in the checkpoint folder
     first, so the last day and the arrays come from one scan of the events.
@@ -57,16 +58,30 @@ def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) ->
     if last_day is None:
         counts = counts.checkpoint()
         last_day = counts.agg(F.max("date")).first()[0]
-        if last_day is None:
-            return events_df.sparkSession.createDataFrame([], ARRAY_METRICS)
+    return counts, last_day
+
+
+def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) -> DataFrame:
+    """The monthly site-hit arrays through ``last_day`` (default: last day of data)."""
+    counts, last_day = _counts_through(events_df, last_day)
+    if last_day is None:
+        return events_df.sparkSession.createDataFrame([], ARRAY_METRICS)
     return metric_array_backfill(counts, last_day, METRIC)
 
 
+def store_arrays(counts: DataFrame, table: str, last_day: dt.date) -> None:
+    """Store the arrays of daily counts through ``last_day`` and note that day."""
+    rows = metric_array_backfill(counts, last_day, METRIC)
+    write_partitions(rows, table, PARTITIONS, spread_by=["user_id"])
+    note_through(counts.sparkSession, table, last_day)
+
+
 def build_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, last_day: dt.date | None = None) -> None:
     """Store the arrays partitioned by month and metric; a rerun replaces the
     same partitions and changes nothing."""
-    rows = array_metrics_rows(events_df, last_day)
-    write_partitions(rows, table, ["month_start", "metric_name"], spread_by=["user_id"])
+    counts, last_day = _counts_through(events_df, last_day)
+    if last_day:
+        store_arrays(counts, table, last_day)
 
 
 def array_metrics_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -79,8 +94,8 @@ def array_metrics_backfill(spark: SparkSession, data_dir: str, table: str | None
 def array_metrics_multi(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Two metrics side by side in the monthly arrays: site hits and hosts visited.
 
-    One scan of the log gives both.  Months whose site hits are stored already
-    keep them as they are; the partitions of ``hosts`` are replaced.
+    One scan of the log gives both.  Months whose site hits are stored up to the
+    month's last day keep them as they are; the partitions of ``hosts`` are replaced.
     """
     table = table or new_location(spark, "array_metrics")
     counted = counted_events(events(spark, data_dir))
@@ -91,36 +106,50 @@ def array_metrics_multi(spark: SparkSession, data_dir: str, table: str | None =
     if last_day is None:
         return stored_or_empty(spark, table, ARRAY_METRICS)
     stored = stored_or_empty(spark, table, ARRAY_METRICS).where(F.col("metric_name") == METRIC)
-    months = [r[0] for r in stored.select("month_start").distinct().collect()]
+    lengths = stored.groupBy("month_start").agg(F.max(F.size("metrics_array")).alias("_n"))
+    months = [r[0] for r in lengths.where(F.col("_n") >= month_length(F.col("month_start"), last_day)).collect()]
     hits = metric_array_backfill(daily, last_day, METRIC, value=METRIC).where(~F.col("month_start").isin(months))
     hosts = metric_array_backfill(daily, last_day, "hosts", value="hosts")
-    write_partitions(hits.unionByName(hosts), table, ["month_start", "metric_name"], spread_by=["user_id"])
+    write_partitions(hits.unionByName(hosts), table, PARTITIONS, spread_by=["user_id"])
+    note_through(spark, table, last_day)
     return read_stored(spark, table, ARRAY_METRICS)
 
 
-def step_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, day: dt.date) -> None:
+def last_held_day(spark: SparkSession, table: str) -> dt.date | None:
+    """The last day that the stored arrays hold, with all days before it.
+
+    As noted when they were written, or else the day the newest arrays reach to.
+    """
+    noted = held_through(spark, table)
+    month = None if noted else latest_partition(spark, table, ARRAY_METRICS, "month_start")
+    if month is None:
+        return noted
+    newest = read_stored(spark, table, ARRAY_METRICS).where((F.col("month_start") == F.lit(month)) & (F.col("metric_name") == METRIC))
+    slots = newest.agg(F.max(F.size("metrics_array"))).first()[0]
+    return month + (slots - 1) * ONE_DAY if slots else None
+
+
+def step_array_metrics(
+    spark: SparkSession, events_df: DataFrame, table: str, day: dt.date, first: dt.date | None = None
+) -> None:
     """Upsert one day into the stored arrays.
 
     Reads only the stored rows of ``day``'s month and the events of ``day``,
     writes the day's slot for every user of the month (new users get zeros
     before it) and replaces that month's partition; other months stay as
-    stored.  The new month is materialised in the checkpoint folder before
-    the partition it was read from is replaced.
+    stored.  A replacement that was cut short is finished first.
+
+    Raises ``MissingPeriod`` when the day before isn't stored, unless ``day`` is the
+    ``first`` day of data (or the table is empty and ``first`` isn't given).
     """
-    month_start = day.replace(day=1)
-    stored = try_read_stored(spark, table, ARRAY_METRICS)
-    if stored is None:
-        month_rows = events_df.sparkSession.createDataFrame([], ARRAY_METRICS)
-    else:
-        month_rows = stored.where(F.col("month_start") == F.lit(month_start))
+    finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS)
+    held = last_held_day(spark, table)
+    if (held and day > held + ONE_DAY) or (not held and first and day > first):
+        raise MissingPeriod(f"{table} has no hits of {day - ONE_DAY}, which {day} builds on")
+    month = F.col("month_start") == F.lit(day.replace(day=1))
+    month_rows = stored_or_empty(spark, table, ARRAY_METRICS).where(month)
     rows = metric_array_step(month_rows, site_hit_counts(events_df, day, day), day, METRIC)
-    with staged(rows, "arrays") as merged:
-        write_partitions(merged, table, ["month_start", "metric_name"])
-
-
-def _seed_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, through: dt.date) -> None:
-    """Store the arrays through ``through`` (the state a daily upsert starts from)."""
-    build_array_metrics(spark, events_df, table, through)
+    replace_read_partitions(rows, table, PARTITIONS, through=max(day, held or day))
 
 
 def array_metrics_step(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -134,32 +163,29 @@ def array_metrics_step(spark: SparkSession, data_dir: str, table: str | None = N
     if last is None:
         return spark.createDataFrame([], ARRAY_METRICS)
     if last > first and try_read_stored(spark, table, ARRAY_METRICS) is None:
-        _seed_array_metrics(spark, ev, table, last - ONE_DAY)
-    step_array_metrics(spark, ev, table, last)
+        build_array_metrics(spark, ev, table, last - ONE_DAY)
+    step_array_metrics(spark, ev, table, last, first)
     return read_stored(spark, table, ARRAY_METRICS).where(F.col("month_start") == F.lit(last.replace(day=1)))
 
 
-def loop_array_metrics(spark: SparkSession, events_df: DataFrame, table: str, progress: str) -> None:
-    """Daily upserts from the first day of data, in order.
-
-    ``progress`` is a small table of applied days; after a stop the loop
-    resumes with the day after the last one applied.
-    """
+def loop_array_metrics(spark: SparkSession, events_df: DataFrame, table: str) -> None:
+    """Daily upserts from the first day of data, in order; after a stop the loop
+    resumes with the day after the last one stored."""
     first, last = active_day_bounds(events_df)
     if first is None:
         return
-    done = latest_partition(spark, progress, _PROGRESS, "day")  # last applied day
-    day = first if done is None else done + ONE_DAY
+    finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS)
+    held = last_held_day(spark, table)
+    day = held + ONE_DAY if held else first
     while day <= last:
-        step_array_metrics(spark, events_df, table, day)
-        spark.createDataFrame([(day,)], _PROGRESS).write.mode("append").parquet(progress)
+        step_array_metrics(spark, events_df, table, day, first)
         day += ONE_DAY
 
 
 def array_metrics_loop(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The arrays built by one daily upsert after another from an empty table."""
     table = table or new_location(spark, "array_metrics")
-    loop_array_metrics(spark, events(spark, data_dir), table, table + "_applied_days")
+    loop_array_metrics(spark, events(spark, data_dir), table)
     return read_stored(spark, table, ARRAY_METRICS)
 
 

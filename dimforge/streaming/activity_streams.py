@@ -4,13 +4,12 @@ current date lists and monthly hit arrays, all fed by the event log.
 Rows may arrive up to three days after their event time.  The counting
 streams aggregate per user and event-time day under a three-day watermark,
 so state for a day is dropped once no more rows can arrive for it, and emit
-running totals in update mode; the sinks replace those keys.
+running totals in update mode.  Each micro-batch appends what it changes to a
+change log, from which the tables are read; see ``change_log``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +18,17 @@ from dimforge.operators.metric_arrays import month_length
 from dimforge.plans.stored import ARRAY_METRICS, USERS_CUMULATED
 from dimforge.sources.readers import read_stream
 from dimforge.sources.schemas import BIGINT, DATE, STRING, USER_ID, table
-from dimforge.sources.tables import latest_partition, read_stored, try_read_stored, write_partitions
-from dimforge.streaming.sinks import computed_once, partition_filter, replace_keys, touched_partitions
-from dimforge.workspace import new_location, staged
+from dimforge.streaming.change_log import ChangeLog
+from dimforge.workspace import new_location
 
 # Rows may come three days after their event.  The watermark runs on the start of
 # an event's day, and a day closes once the start of the fourth day after it is seen.
 LATENESS = "4 days"
 METRIC = "site_hits"
+MONTH_DAYS = 31
 
 DAILY_HITS = table(("user_id", USER_ID), ("date", DATE), ("num_site_hits", BIGINT))
-ACTIVE_PAIRS = table(("user_id", USER_ID), ("date", DATE))
-DAILY_ACTIVE = table(("date", DATE), ("active_users", BIGINT))
-CURRENT_LISTS = table(("user_id", STRING), ("dates_active", USERS_CUMULATED["dates_active"].dataType), ("bucket", BIGINT))
-LIST_BUCKETS = 16
+CURRENT_LISTS = table(("user_id", STRING), ("dates_active", USERS_CUMULATED["dates_active"].dataType))
 
 
 def hits_per_user_day(stream: DataFrame) -> DataFrame:
@@ -60,172 +56,111 @@ def _source(spark: SparkSession, data_dir: str, stream_source: DataFrame | None)
     return stream_source if stream_source is not None else read_stream(spark, data_dir, "web_events")
 
 
-def run_site_hits(spark: SparkSession, stream: DataFrame, root: str) -> str:
-    """Keep ``<root>/daily_site_hits`` (partitioned by date) current."""
-    target = f"{root}/daily_site_hits"
+def hits_log(root: str) -> ChangeLog:
+    """Hits per user and day.  Totals only grow, so the largest is the newest."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "date").agg(F.max("num_site_hits").alias("num_site_hits"))
+
+    return ChangeLog(f"{root}/daily_site_hits", DAILY_HITS, newest)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch, target, DAILY_HITS, ["user_id", "date"], ["date"])
 
-    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(computed_once(sink)), f"{root}/_checkpoint_hits")
-    return target
+def run_site_hits(spark: SparkSession, stream: DataFrame, root: str) -> ChangeLog:
+    """Append every change of a user's daily total to the log of daily hits."""
+    log = hits_log(root)
+    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(log.append), f"{root}/_checkpoint_hits")
+    return log
 
 
 def site_hits_stream(spark: SparkSession, data_dir: str, root: str | None = None, stream_source: DataFrame | None = None) -> DataFrame:
     """Hits per user per day kept current from the event stream."""
     root = root or new_location(spark, "site_hits_stream")
-    target = run_site_hits(spark, _source(spark, data_dir, stream_source), root)
-    return read_stored(spark, target, DAILY_HITS)
+    return run_site_hits(spark, _source(spark, data_dir, stream_source), root).current(spark)
 
 
-def run_daily_active(spark: SparkSession, stream: DataFrame, root: str) -> str:
-    """Keep active (user, day) pairs and the per-day distinct counts current."""
-    pairs_table = f"{root}/active_pairs"
-    target = f"{root}/daily_active_users"
-    pairs = hits_per_user_day(stream).select("user_id", "date")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch, pairs_table, ACTIVE_PAIRS, ["user_id", "date"], ["date"])
-        days = touched_partitions(batch, ["date"])
-        if days:
-            counts = (
-                read_stored(spark, pairs_table, ACTIVE_PAIRS)
-                .where(partition_filter(["date"], days))
-                .groupBy("date")
-                .agg(F.count(F.lit(1)).alias("active_users"))
-            )
-            replace_keys(counts, target, DAILY_ACTIVE, ["date"], ["date"])
+def daily_active_users_stream(spark: SparkSession, data_dir: str, root: str | None = None, stream_source: DataFrame | None = None) -> DataFrame:
+    """Exact distinct active users per day: the users with hits in the log that
+    the stream keeps current."""
+    root = root or new_location(spark, "daily_active_users_stream")
+    hits = run_site_hits(spark, _source(spark, data_dir, stream_source), root).current(spark)
+    return hits.groupBy("date").agg(F.count(F.lit(1)).alias("active_users"))
 
-    _run(pairs.writeStream.outputMode("update").foreachBatch(computed_once(sink)), f"{root}/_checkpoint_active")
-    return target
 
+def lists_log(root: str) -> ChangeLog:
+    """Active dates of each user, newest first, merged by set union."""
 
-def daily_active_users_stream(spark: SparkSession, data_dir: str, root: str | None = None, stream_source: DataFrame | None = None) -> DataFrame:
-    """Exact distinct active users per day kept current from the event stream."""
-    root = root or new_location(spark, "daily_active_users_stream")
-    target = run_daily_active(spark, _source(spark, data_dir, stream_source), root)
-    return read_stored(spark, target, DAILY_ACTIVE)
+    def union(rows: DataFrame) -> DataFrame:
+        days = F.array_distinct(F.flatten(F.collect_list("dates_active")))
+        return rows.groupBy("user_id").agg(F.sort_array(days, asc=False).alias("dates_active"))
 
+    return ChangeLog(f"{root}/users_current", CURRENT_LISTS, union)
 
-def run_users_cumulated(spark: SparkSession, stream: DataFrame, root: str) -> str:
-    """Keep each user's list of active dates current.
 
-    The stored table is the per-user state: each micro-batch merges its
-    distinct (user, day) pairs into the lists of the users it touches, by
-    set union, so replaying a batch changes nothing.  Users are spread over
-    hash buckets so a batch rewrites only the buckets of its users.
-    """
-    target = f"{root}/users_current"
-    counted = counted_events(stream).select("user_id", "event_date")
+def run_users_cumulated(spark: SparkSession, stream: DataFrame, root: str) -> ChangeLog:
+    """Append the active days of each micro-batch's users to their date lists."""
+    log = lists_log(root)
+    counted = counted_events(stream).select(F.col("user_id").cast("string").alias("user_id"), "event_date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = (
-            batch.select(F.col("user_id").cast("string").alias("user_id"), F.col("event_date").alias("d"))
-            .distinct()
-            .groupBy("user_id")
-            .agg(F.collect_list("d").alias("_new"))
-            .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(LIST_BUCKETS)))
-        )
-        buckets = touched_partitions(new, ["bucket"])
-        if not buckets:
-            return
-        stored = try_read_stored(spark, target, CURRENT_LISTS)
-        if stored is None:
-            merged = new.select("user_id", F.sort_array("_new", asc=False).alias("dates_active"), "bucket")
-        else:
-            old = stored.where(partition_filter(["bucket"], buckets))
-            merged = (
-                old.join(new.drop("bucket"), "user_id", "full")
-                .select(
-                    "user_id",
-                    F.sort_array(
-                        F.array_distinct(F.concat(
-                            F.coalesce("dates_active", F.array().cast("array<date>")),
-                            F.coalesce("_new", F.array().cast("array<date>")),
-                        )),
-                        asc=False,
-                    ).alias("dates_active"),
-                    F.pmod(F.xxhash64("user_id"), F.lit(LIST_BUCKETS)).alias("bucket"),
-                )
-            )
-        with staged(merged, "date-lists") as rows:
-            write_partitions(rows, target, ["bucket"])
-
-    _run(counted.writeStream.foreachBatch(computed_once(sink)), f"{root}/_checkpoint_lists")
-    return target
+        # Distinct first, so that a busy user's rows shrink before the shuffle.
+        log.append(batch.distinct().groupBy("user_id").agg(F.collect_list("event_date").alias("dates_active")), batch_id)
+
+    _run(counted.writeStream.foreachBatch(sink), f"{root}/_checkpoint_lists")
+    return log
 
 
 def users_cumulated_stream(spark: SparkSession, data_dir: str, root: str | None = None, stream_source: DataFrame | None = None) -> DataFrame:
     """Current date list per user, as of the latest day seen in the stream."""
     root = root or new_location(spark, "users_cumulated_stream")
-    target = run_users_cumulated(spark, _source(spark, data_dir, stream_source), root)
-    lists = try_read_stored(spark, target, CURRENT_LISTS)
-    if lists is None:
-        return spark.createDataFrame([], USERS_CUMULATED)
-    last = lists.agg(F.max(F.element_at("dates_active", 1))).first()[0]
-    return lists.select("user_id", "dates_active", F.lit(last).cast("date").alias("date"))
-
-
-def _last_stored_day(spark: SparkSession, table: str) -> dt.date | None:
-    """The day that the arrays of the newest stored month reach to."""
-    month = latest_partition(spark, table, ARRAY_METRICS, "month_start")
-    if month is None:
-        return None
-    newest = read_stored(spark, table, ARRAY_METRICS).where(F.col("month_start") == F.lit(month))
-    return month + dt.timedelta(days=newest.agg(F.max(F.size("metrics_array"))).first()[0] - 1)
-
-
-def run_array_metrics(spark: SparkSession, stream: DataFrame, root: str) -> str:
-    """Keep the monthly hit arrays current, upserting the rows each batch changes.
-
-    A batch brings running totals per user and day.  The months it touches
-    are rewritten: its days' slots take the new totals, other slots keep
-    their stored values, and every array of the month is laid out to the
-    month's current length.  When the latest day moves forward, the month of
-    the previous latest day is also rewritten so its arrays reach the new
-    length.  The latest day seen is what the newest month's arrays reach to.
+    log = run_users_cumulated(spark, _source(spark, data_dir, stream_source), root)
+    last = log.rows(spark).agg(F.max(F.array_max("dates_active"))).first()[0]
+    return log.current(spark).withColumn("date", F.lit(last).cast("date"))
+
+
+def arrays_log(root: str) -> ChangeLog:
+    """Monthly hit arrays, each up to the last day its user was active.
+
+    Slots hold running totals, so merging takes the largest value of each.
     """
-    target = f"{root}/array_metrics"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("month_start", F.trunc("date", "month"))
-        months = {v[0] for v in touched_partitions(updates, ["month_start"])}
-        if not months:
-            return
-        previous = _last_stored_day(spark, target)
-        batch_last = updates.agg(F.max("date")).first()[0]
-        last = max(batch_last, previous) if previous else batch_last
-        if previous and last > previous:
-            months.add(previous.replace(day=1))
-        values = [(m, METRIC) for m in sorted(months)]
-        per_month = updates.groupBy("user_id", "month_start").agg(
-            F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), F.col("num_site_hits").cast("int")))).alias("_m")
-        )
-        stored = try_read_stored(spark, target, ARRAY_METRICS)
-        if stored is None:
-            old = spark.createDataFrame([], ARRAY_METRICS)
-        else:
-            old = stored.where(partition_filter(["month_start", "metric_name"], values))
-        joined = old.select("user_id", "month_start", F.col("metrics_array").alias("_a")).join(
-            per_month, ["user_id", "month_start"], "full"
+    def newest(rows: DataFrame) -> DataFrame:
+        slots = [F.max(F.coalesce(F.try_element_at("metrics_array", F.lit(i)), F.lit(0))) for i in range(1, MONTH_DAYS + 1)]
+        merged = rows.groupBy("user_id", "month_start", "metric_name").agg(
+            F.array(*slots).alias("_slots"), F.max(F.size("metrics_array")).alias("_n")
         )
-        n = month_length(F.col("month_start"), last)
-        arr = F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.coalesce(F.try_element_at("_m", i), F.try_element_at("_a", i), F.lit(0)),
-        )
-        rows = joined.select(
-            "user_id", "month_start", F.lit(METRIC).alias("metric_name"), arr.alias("metrics_array")
+        return merged.withColumn("metrics_array", F.slice("_slots", F.lit(1), F.col("_n")))
+
+    return ChangeLog(f"{root}/array_metrics", ARRAY_METRICS, newest)
+
+
+def run_array_metrics(spark: SparkSession, stream: DataFrame, root: str) -> ChangeLog:
+    """Append the monthly rows that each micro-batch changes, with its new totals."""
+    log = arrays_log(root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        totals = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), F.col("num_site_hits").cast("int"))))
+        changed = batch.groupBy("user_id", F.trunc("date", "month").alias("month_start")).agg(
+            totals.alias("_m"), F.max(F.dayofmonth("date")).alias("_n")
         )
-        with staged(rows, "arrays") as merged:
-            write_partitions(merged, target, ["month_start", "metric_name"])
+        slots = F.transform(F.sequence(F.lit(1), F.col("_n")), lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0)))
+        log.append(changed.withColumns({"metric_name": F.lit(METRIC), "metrics_array": slots}), batch_id)
 
-    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(computed_once(sink)), f"{root}/_checkpoint_arrays")
-    return target
+    _run(hits_per_user_day(stream).writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint_arrays")
+    return log
 
 
 def array_metrics_stream(spark: SparkSession, data_dir: str, root: str | None = None, stream_source: DataFrame | None = None) -> DataFrame:
-    """Monthly site-hit arrays kept current from the event stream."""
+    """Monthly site-hit arrays kept current from the event stream.
+
+    All arrays of a month are filled up to its last day, or, in the newest month,
+    to the latest day seen.
+    """
     root = root or new_location(spark, "array_metrics_stream")
-    target = run_array_metrics(spark, _source(spark, data_dir, stream_source), root)
-    return read_stored(spark, target, ARRAY_METRICS)
+    log = run_array_metrics(spark, _source(spark, data_dir, stream_source), root)
+    last = log.rows(spark).agg(F.max(F.date_add("month_start", F.size("metrics_array") - 1))).first()[0]
+    if last is None:
+        return log.current(spark)
+    missing = month_length(F.col("month_start"), last) - F.size("metrics_array")
+    return log.current(spark).withColumn(
+        "metrics_array", F.concat("metrics_array", F.array_repeat(F.lit(0), missing))
+    )

@@ -1,4 +1,4 @@
-"""Idempotent table sinks for ``foreachBatch``."""
+"""Helpers for sinks that ``foreachBatch`` calls."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from dimforge.sources.tables import try_read_stored, write_partitions
-from dimforge.workspace import staged
 
 
 def computed_once(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -40,34 +36,3 @@ def partition_filter(partition_by: Sequence[str], values: list[tuple]):
             one = eq if one is None else one & eq
         cond = one if cond is None else cond | one
     return cond
-
-
-def replace_keys(
-    batch: DataFrame,
-    table: str,
-    schema: StructType,
-    keys: Sequence[str],
-    partition_by: Sequence[str],
-) -> None:
-    """Upsert whole rows of ``batch`` into ``table`` by ``keys``.
-
-    Only the partitions the batch touches are read and rewritten: stored rows
-    with a key in the batch are replaced, the rest are kept.  The merged
-    partitions are materialised in the checkpoint folder before they replace
-    the stored ones.  Writing the same batch twice gives the same table.
-    """
-    batch = batch.select(*schema.fieldNames())
-    values = touched_partitions(batch, partition_by)
-    if not values:
-        return
-    stored = try_read_stored(batch.sparkSession, table, schema)
-    if stored is None:
-        merged = batch
-    else:
-        kept = stored.where(partition_filter(partition_by, values)).join(
-            batch.select(*keys), list(keys), "left_anti"
-        )
-        with staged(kept.unionByName(batch), "upsert") as merged:
-            write_partitions(merged, table, list(partition_by))
-        return
-    write_partitions(merged, table, list(partition_by))

@@ -34,9 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def new_folder_name(name: str) -> str:
+    """A folder name that no other job uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared folder for one job's table."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{new_folder_name(name)}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -50,11 +55,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(where) and store.getFileStatus(where).isDirectory()
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made under a fresh name."""
+    where, store = _hadoop_path(spark, path)
+    store.delete(where, True)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """The rows of ``df`` as a copy in the shared folder, deleted on leaving.
 
-    A job that replaces the partitions it reads works from such a copy.
+    For rows that are looked at more than once; see ``sources.replacements`` for
+    jobs that replace the partitions they read.
     """
     spark = df.sparkSession
     path = new_location(spark, f"staged-{name}")
@@ -62,5 +74,4 @@ def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        where, store = _hadoop_path(spark, path)
-        store.delete(where, True)
+        delete_own(spark, path)

@@ -46,16 +46,14 @@ def test_restate_leaves_earlier_partitions(spark, sf001, scratch):
 
 def test_array_metrics_loop_resumes(spark, sf001, scratch):
     table = os.path.join(scratch, "array_metrics")
-    progress = table + "_applied_days"
     ev = A.events(spark, sf001)
     first, last = A.active_day_bounds(ev)
-    # a stopped run: the first days applied, their progress recorded
+    # a stopped run: the first days applied
     stopped = ev.where(F.col("event_time") < (first + dt.timedelta(days=3)).isoformat())
-    S.loop_array_metrics(spark, stopped, table, progress)
-    applied = spark.read.parquet(progress).count()
-    assert applied == 3
-    S.loop_array_metrics(spark, ev, table, progress)
-    assert spark.read.parquet(progress).count() == (last - first).days + 1
+    S.loop_array_metrics(spark, stopped, table)
+    assert S.last_held_day(spark, table) == first + dt.timedelta(days=2)
+    S.loop_array_metrics(spark, ev, table)
+    assert S.last_held_day(spark, table) == last
     assert_same(read_stored(spark, table, ARRAY_METRICS), sql_text("array_metrics_loop"), sf001)
 
 
