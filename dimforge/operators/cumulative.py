@@ -191,6 +191,11 @@ def dimension_snapshots(
     rows = rows.withColumn(
         "_h", F.filter("_all", lambda r: (r[spec.period] >= start) & (r[spec.period] <= F.col(period_col)))
     )
+    return _snapshot_columns(rows, spec, history_col, period_col)
+
+
+def _snapshot_columns(rows: DataFrame, spec: DimensionSpec, history_col: str, period_col: str) -> DataFrame:
+    """Snapshots from rows with attributes, period and the records so far (``_h``)."""
     latest = F.try_element_at(F.col("_h"), F.lit(-1))
     return rows.select(
         F.col(spec.key),
@@ -203,6 +208,51 @@ def dimension_snapshots(
     )
 
 
+def insert_late_records(
+    stored: DataFrame,
+    late: DataFrame,
+    spec: DimensionSpec,
+    start: int,
+    end: int,
+    *,
+    history_col: str = "seasons",
+    period_col: str = "current_season",
+) -> DataFrame:
+    """The snapshots of all keys with ``late`` records, as if those had been there.
+
+    ``stored`` are one-pass snapshots (see :func:`dimension_snapshots`) made
+    without them.  Each late record is put in its place in the histories from its
+    period on and replaces one of the same period; attributes rise to its values,
+    and a key whose first record came late gets the periods it lacked.
+    """
+    arrived = late.groupBy(spec.key).agg(
+        collect_records(late, spec).alias("_late"),
+        F.min(spec.period).alias("_first_late"),
+        *[F.max(a).alias(f"_late_{a}") for a in spec.attributes],
+    )
+    known = stored.join(arrived.select(spec.key), spec.key, "left_semi")
+    before = known.groupBy(spec.key).agg(
+        F.min(period_col).alias("_first_stored"), *[F.max(a).alias(f"_old_{a}") for a in spec.attributes]
+    )
+    begin = F.greatest(F.least("_first_late", "_first_stored"), F.lit(start))
+    periods = (
+        arrived.join(before, spec.key, "left")
+        .where(begin <= end)
+        .withColumn(period_col, F.explode(F.sequence(begin, F.lit(end))))
+    )
+    histories = known.select(spec.key, period_col, F.col(history_col).alias("_stored"))
+    late_periods = F.transform("_late", lambda r: r[spec.period])
+    so_far = F.filter("_late", lambda r: (r[spec.period] >= start) & (r[spec.period] <= F.col(period_col)))
+    others = F.filter("_stored", lambda r: ~F.array_contains(late_periods, r[spec.period]))
+    rows = periods.join(histories, [spec.key, period_col], "left").select(
+        spec.key,
+        period_col,
+        *[F.greatest(f"_late_{a}", f"_old_{a}").alias(a) for a in spec.attributes],
+        F.when(F.col("_stored").isNull(), so_far).otherwise(F.array_sort(F.concat(others, so_far))).alias("_h"),
+    )
+    return _snapshot_columns(rows, spec, history_col, period_col)
+
+
 def explode_history(snapshot: DataFrame, key: str, history_col: str) -> DataFrame:
     """One flat row per history element."""
     return snapshot.select(F.col(key), F.inline(history_col))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -147,6 +147,53 @@ def explode_metric_array(
     )
 
 
+def trailing_sums(df: DataFrame, last_day: dt.date, windows: dict[str, int], *, key: str = "user_id") -> DataFrame:
+    """Sums over the last ``n`` days (28 at most) for each key and day, one column
+    for each window, from monthly arrays that reach to ``last_day``.
+
+    Rows run from the key's first day with a value above 0 through ``last_day``.
+    A month's sums need its own slots and the end of the month before, so each
+    month is worked on by itself; months without an array count as zeros.
+    """
+    lead_in = max(windows.values()) - 1
+    months = Window.partitionBy(key).orderBy("month_start")
+    positive = F.array_position(F.transform("metrics_array", lambda x: x > 0), True).cast("int")
+    first = F.min(F.when(positive > 0, F.date_add("month_start", positive - 1))).over(Window.partitionBy(key))
+    until = F.coalesce(F.add_months(F.lead("month_start").over(months), -1), F.trunc(F.lit(last_day), "month"))
+    stored = df.select(key, "month_start", "metrics_array", first.alias("_first"), until.alias("_until"))
+    month = F.explode(F.sequence("month_start", "_until", F.expr("interval 1 month")))
+    dense = stored.withColumn("_month", month).select(
+        key,
+        "_first",
+        "_month",
+        F.when(F.col("_month") == F.col("month_start"), F.col("metrics_array"))
+        .otherwise(F.array_repeat(F.lit(0), month_length(F.col("_month"), last_day)))
+        .alias("_slots"),
+    )
+    before = F.lag("_slots").over(Window.partitionBy(key).orderBy("_month"))
+    carried = F.coalesce(F.slice(before, -lead_in, lead_in), F.array_repeat(F.lit(0), lead_in))
+    running = F.aggregate(
+        F.concat("_carried", "_slots"),
+        F.array(F.lit(0).cast("long")),
+        lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)),
+    )
+
+    def sums(i: Column) -> Column:
+        through = F.get("_sums", i + lead_in)
+        return F.struct(
+            F.date_add("_month", i - 1).alias("date"),
+            *[(through - F.get("_sums", i + lead_in - n)).alias(name) for name, n in windows.items()],
+        )
+
+    return (
+        dense.withColumn("_carried", carried)
+        .withColumn("_sums", running)
+        .select(key, "_first", F.inline(F.transform(F.sequence(F.lit(1), F.size("_slots")), sums)))
+        .where(F.col("date") >= F.col("_first"))
+        .drop("_first")
+    )
+
+
 def array_total(col: str = "metrics_array") -> Column:
     """Sum of all slots of an array, as a bigint."""
     return F.aggregate(col, F.lit(0).cast("bigint"), lambda acc, x: acc + x)

@@ -23,6 +23,7 @@ from dimforge.operators.metric_arrays import (
     metric_array_step,
     month_length,
     sum_metric_arrays,
+    trailing_sums,
 )
 from dimforge.plans.activity import active_day_bounds, events
 from dimforge.plans.stored import ARRAY_METRICS
@@ -242,3 +243,14 @@ def monthly_site_hits_per_user(spark: SparkSession, data_dir: str, table: str |
     return arrays(spark, data_dir, table).select(
         "user_id", "month_start", "metric_name", array_total().alias("total_hits")
     )
+
+
+def site_hits_trailing(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Each user's hits over the last 7 and 28 days, for every day, from the stored
+    arrays alone (built first where no ``table`` is given)."""
+    if table is None:
+        table = new_location(spark, "array_metrics")
+        build_array_metrics(spark, events(spark, data_dir), table)
+    stored = stored_or_empty(spark, table, ARRAY_METRICS).where(F.col("metric_name") == METRIC)
+    last = last_held_day(spark, table)
+    return trailing_sums(stored, last or dt.date.min, {"hits_7d": 7, "hits_28d": 28})

@@ -1,57 +1,24 @@
 -- Versions of (tier, activity) as of 2021.
-WITH r AS (SELECT DISTINCT * FROM player_seasons),
-attrs AS (
-    SELECT player_name, max(height) AS height, max(college) AS college, max(country) AS country,
-           max(draft_year) AS draft_year, max(draft_round) AS draft_round, max(draft_number) AS draft_number,
-           min(season) AS first_season
-    FROM r GROUP BY player_name
-),
+-- A version starts where the season before says something else, and lasts until
+-- the season before the next one that does.
+WITH r AS (SELECT DISTINCT player_name, season, pts FROM player_seasons),
 grid AS (
-    SELECT player_name, unnest(generate_series(greatest(first_season, 1996), 2022)) AS s
-    FROM attrs WHERE greatest(first_season, 1996) <= 2022
-),
-hist AS (
-    SELECT g.player_name, g.s,
-           list({'season': r.season, 'gp': r.gp, 'pts': r.pts, 'reb': r.reb, 'ast': r.ast} ORDER BY r.season)
-               FILTER (WHERE r.season IS NOT NULL) AS seasons,
-           (list(r.pts ORDER BY r.season DESC) FILTER (WHERE r.season IS NOT NULL))[1] AS last_pts,
-           max(r.season) AS last_season
-    FROM grid g LEFT JOIN r ON r.player_name = g.player_name AND r.season BETWEEN 1996 AND g.s
-    GROUP BY g.player_name, g.s
-),
-snaps AS (
-    SELECT a.player_name, a.height, a.college, a.country, a.draft_year, a.draft_round, a.draft_number,
-           coalesce(h.seasons, []) AS seasons,
-           CASE WHEN h.last_pts > 20 THEN 'star' WHEN h.last_pts > 15 THEN 'good' WHEN h.last_pts > 10 THEN 'average' ELSE 'bad' END AS scoring_class,
-           CAST(h.s - h.last_season AS INTEGER) AS years_since_last_active,
-           h.last_season = h.s AS is_active,
-           CAST(h.s AS INTEGER) AS current_season
-    FROM hist h JOIN attrs a ON a.player_name = h.player_name
-),
-prev AS (
-    SELECT player_name, current_season, scoring_class, is_active,
-           lag(scoring_class) OVER w AS previous_scoring_class,
-           lag(is_active) OVER w AS previous_is_active,
-           lag(current_season) OVER w AS previous_season
-    FROM snaps WHERE current_season <= 2021
-    WINDOW w AS (PARTITION BY player_name ORDER BY current_season)
-),
-flagged AS (
-    SELECT *, CASE WHEN previous_season IS NULL THEN 0
-                   WHEN scoring_class IS DISTINCT FROM previous_scoring_class
-                     OR is_active IS DISTINCT FROM previous_is_active THEN 1 ELSE 0 END AS change_indicator
-    FROM prev
-),
-streaks AS (
-    SELECT *, sum(change_indicator) OVER (PARTITION BY player_name ORDER BY current_season
-                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak_identifier
-    FROM flagged
+    SELECT player_name, unnest(generate_series(greatest(min(season), 1996), 2021)) AS s
+    FROM r GROUP BY player_name HAVING min(season) <= 2021
 ),
-scd AS (
-    SELECT player_name, scoring_class, is_active,
-           CAST(min(current_season) AS INTEGER) AS start_season,
-           CAST(max(current_season) AS INTEGER) AS end_season,
-           2021 AS current_season
-    FROM streaks GROUP BY player_name, streak_identifier, scoring_class, is_active
+state AS (
+    SELECT g.player_name, g.s, l.season = g.s AS is_active,
+           CASE WHEN l.pts > 20 THEN 'star' WHEN l.pts > 15 THEN 'good' WHEN l.pts > 10 THEN 'average' ELSE 'bad' END AS scoring_class
+    FROM grid g
+    ASOF LEFT JOIN (SELECT * FROM r WHERE season >= 1996) l ON l.player_name = g.player_name AND g.s >= l.season
 )
-SELECT * FROM scd
+SELECT a.player_name, a.scoring_class, a.is_active,
+       CAST(a.s AS INTEGER) AS start_season,
+       CAST(coalesce(min(b.s) - 1, 2021) AS INTEGER) AS end_season,
+       2021 AS current_season
+FROM state a
+LEFT JOIN state p ON p.player_name = a.player_name AND p.s = a.s - 1
+LEFT JOIN state b ON b.player_name = a.player_name AND b.s > a.s
+     AND (b.scoring_class, b.is_active) IS DISTINCT FROM (a.scoring_class, a.is_active)
+WHERE p.s IS NULL OR (p.scoring_class, p.is_active) IS DISTINCT FROM (a.scoring_class, a.is_active)
+GROUP BY a.player_name, a.scoring_class, a.is_active, a.s

@@ -3,7 +3,7 @@
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from dimforge.sources.schemas import (
-    BIGINT, BOOLEAN, DATE, FLOAT, INT, STRING, USER_ID, same_type, table,
+    BIGINT, BINARY, BOOLEAN, DATE, FLOAT, INT, STRING, USER_ID, same_type, table,
 )
 
 USERS_CUMULATED = table(("user_id", STRING), ("dates_active", ArrayType(DATE)), ("date", DATE))
@@ -13,6 +13,15 @@ ARRAY_METRICS = table(
     ("metrics_array", ArrayType(INT)),
 )
 
+# One row for each change of a user's date list, valid until the next.
+DATE_LIST_CHANGES = table(("user_id", STRING), ("dates_active", ArrayType(DATE)), ("valid_from", DATE))
+
+# Users by number, and each host's users and devices on each day as sets that can
+# be combined: bitmaps over buckets of numbers, and sketches.
+USER_NUMBERS = table(("user_id", USER_ID), ("number", BIGINT))
+DAILY_USERS = table(("host", STRING), ("bucket", BIGINT), ("users", BINARY), ("date", DATE))
+DAILY_DEVICES = table(("host", STRING), ("devices", BINARY), ("date", DATE))
+
 ACTIVITY_BITMAPS = table(
     ("user_id", STRING), ("active_bits", BIGINT), ("bit_string", STRING),
     *same_type("dim_active_daily dim_active_weekly dim_active_monthly", BOOLEAN),

@@ -7,6 +7,7 @@ loudly at read time rather than deep inside a job.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 STRING = StringType()
 INT = IntegerType()
 BIGINT = LongType()
+BINARY = BinaryType()
 FLOAT = FloatType()
 DOUBLE = DoubleType()
 DATE = DateType()
