@@ -49,16 +49,22 @@ def _is_text(part: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """The text of a message, with placeholders such as ``<|image|>``."""
-    return F.array_join(
-        F.transform(
-            F.coalesce(parts, F.array().cast(f"array<{PART}>")),
-            lambda p: F.when(_is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-                F.concat(F.lit("<|"), escape(p["type"]), F.lit("|>"))
-            ),
-        ),
-        "",
-    )
+    """The text of a message, with placeholders such as ``<|image|>``.
+
+    Neighbouring texts are joined before they are escaped, as a control string may
+    lie across them.  Parts of an unknown type leave ``<|other|>``.
+    """
+    def advance(state: Column, p: Column) -> Column:
+        kind = F.when(p["type"].isin("image", "audio", "document"), p["type"]).otherwise("other")
+        closed = F.concat(state["done"], escape(state["open"]), F.lit("<|"), kind, F.lit("|>"))
+        return F.struct(
+            F.when(_is_text(p), state["done"]).otherwise(closed).alias("done"),
+            F.when(_is_text(p), F.concat(state["open"], F.coalesce(p["text"], F.lit("")))).otherwise("").alias("open"),
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    parts = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
+    return F.aggregate(parts, start, advance, lambda state: F.concat(state["done"], escape(state["open"])))
 
 
 def text_parts(text: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimforge.workspace import new_location
 
@@ -26,6 +27,21 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one struct of all columns but the text.
+
+    Columns that a job adds then never clash with those that the table brings.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def put_back(columns: list[str], text: Column | None = None) -> list[Column]:
+    """The columns that :func:`set_aside` put away, with another text if given."""
+    text = F.col("text") if text is None else text
+    return [(text if c == "text" else F.col("others").getField(c)).alias(c) for c in columns]
+
+
 def text_batches(
     batches: Iterator[pa.RecordBatch], limit: int = 1 << 22
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

@@ -15,12 +15,13 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,11 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def token_encoder(path: str) -> Callable[[str], list[int]]:
     """Text to ids by a byte-level BPE tokenizer file; where a text holds the
-    string of an added token, that token's id stands for it."""
+    string of an added token, that token's id stands for it.
+
+    The fast encoder gives up on very long runs of white space.  Such a text is
+    encoded by the slower one, with the same ids.
+    """
     tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))
     added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     # The file writes each byte as a printable character: itself, or one of
@@ -46,7 +51,16 @@ def token_encoder(path: str) -> Callable[[str], list[int]]:
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in w): i for w, i in tokenizer["model"]["vocab"].items() if w not in added}
     encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return partial(encoding.encode, allowed_special=set(added), disallowed_special=())
+    fast = partial(encoding.encode, allowed_special=set(added), disallowed_special=())
+    slow = cache(lambda: tokenizers.Tokenizer.from_file(path))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast(text)
+        except ValueError:
+            return slow().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:

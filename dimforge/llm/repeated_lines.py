@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import store, table
+from dimforge.llm.common import put_back, set_aside, store, table
 
 WINDOW = 3
 BLANKS = " \t\r\f\x0b"
@@ -60,7 +60,7 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_lines_removed")
     columns = docs.columns
-    keyed = docs.withColumn("version", F.xxhash64("text"))
+    keyed = set_aside(docs).withColumn("version", F.xxhash64("text"))
     windows = store(_windows(keyed.select("doc_id", "version", "text")), "line-windows")
     first = F.min(F.struct("doc_id", "version", "w"))
     repeated = store(
@@ -97,7 +97,7 @@ def drop_repeated_windows(docs: DataFrame) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("covered_id")) & (F.col("version") == F.col("covered_version")),
         "left",
     ).select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in columns],
+        *put_back(columns, text),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).alias("n_lines_removed"),
     )
