@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, data folder) and works on all that the stage
-before it kept.  All but the last return the columns of ``documents``.
+before it kept.  All but the last return the columns of ``documents``, whatever
+columns those are besides doc_id, text, source and n_chars.
 """
 
 from __future__ import annotations
@@ -12,26 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import mixing, near_duplicates, packing, quality, repeated_lines
-from dimforge.llm.common import store, table
+from dimforge.llm.common import put_back, set_aside, store, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     net = quality.fit(docs, table(spark, sf_dir, "labels"))
-    scored = quality.score_documents(docs, net)
-    return scored.filter(F.col("quality_score") >= quality.KEEP_FROM).select(*docs.columns)
+    scored = quality.score_documents(set_aside(docs), net)
+    return scored.filter(F.col("quality_score") >= quality.KEEP_FROM).select(*put_back(docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which
     nothing is left; n_chars follows the text."""
-    shorter = repeated_lines.drop_repeated_windows(docs)
-    length = F.when(F.col("n_lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return (
-        shorter.filter((F.col("n_lines_removed") == 0) | (F.trim("text") != ""))
-        .withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
-    )
+    shorter = repeated_lines.drop_repeated_windows(set_aside(docs))
+    length = F.when(F.col("n_lines_removed") > 0, F.char_length("text")).otherwise(F.col("others.n_chars"))
+    columns = dict(zip(docs.columns, put_back(docs.columns)))
+    columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return shorter.filter((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S")).select(*columns.values())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = mixing.mix(docs).select(F.col("doc_id").alias("of"), "copies").dropDuplicates(["of"])
     copies = store(mixed.filter("copies > 0"), "copies")
     return (
-        docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
+        set_aside(docs)
+        .join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long"))))
-        .select(*docs.columns)
+        .select(*put_back(docs.columns))
     )
 
 
