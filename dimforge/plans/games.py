@@ -116,13 +116,16 @@ def game_fact_season_reload(spark: SparkSession, data_dir: str, table: str | Non
     return read_stored(spark, table, FCT_GAME_DETAILS).where(F.col("dim_season") == RELOAD_SEASON)
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The facts stored in ``table``, or, without one, the same from the raw tables."""
+    if table:
+        return read_stored(spark, table, FCT_GAME_DETAILS)
     return fact_rows(game_details(spark, data_dir), games(spark, data_dir))
 
 
-def not_with_team_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_with_team_rate(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per player name: fact rows, rows not with the team, and their share."""
-    rates = flag_rate(fact(spark, data_dir), ["dim_player_name"], ["dim_not_with_team"], total="num_games")
+    rates = flag_rate(fact(spark, data_dir, table), ["dim_player_name"], ["dim_not_with_team"], total="num_games")
     return rates.select(
         "dim_player_name", "num_games",
         F.col("dim_not_with_team__n").alias("bailed_num"),
@@ -130,10 +133,10 @@ def not_with_team_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy(F.col("bailed_pct").desc())
 
 
-def game_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_flag_rates(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per player id: did-not-play, did-not-dress and not-with-team counts and rates."""
     flags = {"dim_did_not_play": "dnp", "dim_did_not_dress": "dnd", "dim_not_with_team": "nwt"}
-    f = fact(spark, data_dir)
+    f = fact(spark, data_dir, table)
     rates = flag_rate(f, ["dim_player_id"], list(flags), total="games", latest=["dim_player_name"])
     return rates.select(
         "dim_player_id", "dim_player_name", "games",
@@ -142,9 +145,9 @@ def game_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def player_season_box_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_box_averages(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per player and season: games with points, and per-game pts, reb, ast."""
-    return fact(spark, data_dir).groupBy("dim_player_id", "dim_season").agg(
+    return fact(spark, data_dir, table).groupBy("dim_player_id", "dim_season").agg(
         F.max("dim_player_name").alias("dim_player_name"),
         F.count("m_pts").alias("gp"),
         F.avg("m_pts").alias("pts"),
@@ -153,7 +156,7 @@ def player_season_box_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def game_fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_fact_rollup(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The facts summed for the league, each season, team and player on a team.
 
     Facts are summed once per player, team and season; the higher levels add up
@@ -161,7 +164,7 @@ def game_fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["dim_season", "dim_team_id", "dim_player_id"]
     sums = ["appearances", "not_with_team", "points", "minutes"]
-    players = fact(spark, data_dir).groupBy(*keys).agg(
+    players = fact(spark, data_dir, table).groupBy(*keys).agg(
         F.max("dim_player_name").alias("_name"),
         F.count("m_pts").alias("appearances"),
         F.count_if("dim_not_with_team").alias("not_with_team"),
@@ -225,6 +228,6 @@ def game_details_key_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return primary_key_violations(game_details(spark, data_dir), DETAIL_KEY)
 
 
-def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_key_violations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Fact keys (date, team, player) that repeat or have a NULL part."""
-    return primary_key_violations(fact(spark, data_dir), FACT_KEY)
+    return primary_key_violations(fact(spark, data_dir, table), FACT_KEY)

@@ -145,23 +145,26 @@ def players_cumulative_loop(spark: SparkSession, data_dir: str, table: str | Non
     return read_stored(spark, table, PLAYERS)
 
 
-def snapshot_for(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
-    """The cumulative snapshot of one season, computed directly."""
+def snapshot_for(spark: SparkSession, data_dir: str, season: int, table: str | None = None) -> DataFrame:
+    """The cumulative snapshot of one season: the stored one of ``table``, or,
+    without one, the same from the raw records."""
+    if table:
+        return read_stored(spark, table, PLAYERS).where(F.col("current_season") == season)
     return cumulative_dim_backfill(player_records(spark, data_dir), PLAYER_SPEC, season, start=season)
 
 
-def player_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_improvement(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """First and latest points per game and their ratio, from one snapshot."""
     ratio = first_last_ratio(
-        snapshot_for(spark, data_dir, ANALYSIS_SEASON), "player_name", "seasons_stats", "pts",
+        snapshot_for(spark, data_dir, ANALYSIS_SEASON, table), "player_name", "seasons_stats", "pts",
         names=("first_season", "latest_season", "improve_pct"),
     )
     return ratio
 
 
-def players_history_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_history_flat(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The history of one snapshot unnested to one row per player and season."""
-    return explode_history(snapshot_for(spark, data_dir, ANALYSIS_SEASON), "player_name", "seasons_stats")
+    return explode_history(snapshot_for(spark, data_dir, ANALYSIS_SEASON, table), "player_name", "seasons_stats")
 
 
 def player_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +200,11 @@ def player_seasons_key_violations(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- one-pass snapshots and SCD2 ---------------------------------------------------
 
-def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass snapshots 1996-2022 with all-time static attributes."""
+def snapshots(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One-pass snapshots 1996-2022 with all-time static attributes: those stored
+    in ``table``, or, without one, the same from the raw records."""
+    if table:
+        return read_stored(spark, table, PLAYER_SNAPSHOTS)
     return dimension_snapshots(player_records(spark, data_dir), PLAYER_SPEC, FIRST_SEASON, LAST_SEASON)
 
 
@@ -209,9 +215,9 @@ def players_snapshots(spark: SparkSession, data_dir: str, table: str | None = No
     return read_stored(spark, table, PLAYER_SNAPSHOTS)
 
 
-def player_change_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_change_streaks(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Tier/activity changes and streak numbers per player, through 2021."""
-    snaps = snapshots(spark, data_dir).where(F.col("current_season") <= SCD_AS_OF)
+    snaps = snapshots(spark, data_dir, table).where(F.col("current_season") <= SCD_AS_OF)
     streaks = change_streaks(
         snaps.select("player_name", "current_season", *TRACKED), "player_name", "current_season", TRACKED
     )
@@ -221,7 +227,11 @@ def player_change_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scd_versions(spark: SparkSession, data_dir: str, as_of: int = SCD_AS_OF) -> DataFrame:
+def scd_versions(spark: SparkSession, data_dir: str, as_of: int = SCD_AS_OF, table: str | None = None) -> DataFrame:
+    """The type-2 versions as of a season: those stored in ``table``, or, without
+    one, the same from the raw records."""
+    if table:
+        return read_stored(spark, table, PLAYERS_SCD).where(F.col("current_season") == as_of)
     snaps = snapshots(spark, data_dir).select("player_name", "current_season", *TRACKED)
     return scd2_backfill(snaps, "player_name", "current_season", TRACKED, as_of)
 
@@ -251,26 +261,28 @@ def players_scd_incremental(spark: SparkSession, data_dir: str, table: str | Non
     return read_stored(spark, table, PLAYERS_SCD).where(F.col("current_season") == SCD_NEXT)
 
 
-def players_scd_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_scd_change_report(
+    spark: SparkSession, data_dir: str, table: str | None = None, snapshot_table: str | None = None
+) -> DataFrame:
     """Unchanged / changed / new / missing between open versions and 2022."""
-    scd = scd_versions(spark, data_dir)
+    scd = scd_versions(spark, data_dir, table=table)
     open_ = scd.where(F.col("end_season") == SCD_AS_OF)
-    snap = snapshots(spark, data_dir).where(F.col("current_season") == SCD_NEXT)
+    snap = snapshots(spark, data_dir, snapshot_table).where(F.col("current_season") == SCD_NEXT)
     return scd2_classify(open_, snap, "player_name", TRACKED).select(
         "player_name", "change_type", "old_scoring_class", "old_is_active",
         "new_scoring_class", "new_is_active",
     )
 
 
-def players_scd_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_scd_as_of(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Each player's tier and activity as they stood in the lookup season."""
-    return versions_as_of(scd_versions(spark, data_dir), "player_name", TRACKED, LOOKUP_SEASON)
+    return versions_as_of(scd_versions(spark, data_dir, table=table), "player_name", TRACKED, LOOKUP_SEASON)
 
 
-def scoring_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_class_transitions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Players moving between tiers from one season to the next."""
     w = Window.partitionBy("player_name").orderBy("current_season")
-    snaps = snapshots(spark, data_dir).select("player_name", "current_season", "scoring_class")
+    snaps = snapshots(spark, data_dir, table).select("player_name", "current_season", "scoring_class")
     moves = snaps.select(
         "current_season",
         F.lag("scoring_class").over(w).alias("from_class"),
