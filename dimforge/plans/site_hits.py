@@ -72,6 +72,7 @@ def array_metrics_rows(events_df: DataFrame, last_day: dt.date | None = None) ->
 
 def store_arrays(counts: DataFrame, table: str, last_day: dt.date) -> None:
     """Store the arrays of daily counts through ``last_day`` and note that day."""
+    finish_replacements(counts.sparkSession, table, ARRAY_METRICS, PARTITIONS)
     rows = metric_array_backfill(counts, last_day, METRIC)
     write_partitions(rows, table, PARTITIONS, spread_by=["user_id"])
     note_through(counts.sparkSession, table, last_day)

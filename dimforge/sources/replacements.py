@@ -10,17 +10,18 @@ job that finds an entry without a closing one replaces the partitions again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimforge.sources.schemas import BOOLEAN, DATE, STRING, table
+from dimforge.sources.schemas import BIGINT, BOOLEAN, DATE, STRING, table
 from dimforge.sources.tables import stored_or_empty, write_partitions
 from dimforge.workspace import delete_own, new_folder_name, new_location
 
-JOURNAL = table(("id", STRING), ("copy", STRING), ("through", DATE), ("done", BOOLEAN))
+JOURNAL = table(("id", STRING), ("copy", STRING), ("through", DATE), ("done", BOOLEAN), ("written_ns", BIGINT))
 
 
 def _journal(path: str) -> str:
@@ -28,7 +29,7 @@ def _journal(path: str) -> str:
 
 
 def _note(spark: SparkSession, path: str, *entry) -> None:
-    spark.createDataFrame([entry], JOURNAL).coalesce(1).write.mode("append").parquet(_journal(path))
+    spark.createDataFrame([(*entry, time.time_ns())], JOURNAL).coalesce(1).write.mode("append").parquet(_journal(path))
 
 
 def replace_read_partitions(
@@ -63,5 +64,5 @@ def note_through(spark: SparkSession, path: str, day: dt.date) -> None:
 
 
 def held_through(spark: SparkSession, path: str) -> dt.date | None:
-    """The last day up to which the table is known to hold all data."""
-    return stored_or_empty(spark, _journal(path), JOURNAL).where("done").agg(F.max("through")).first()[0]
+    """The day up to which the table holds all data, as last noted."""
+    return stored_or_empty(spark, _journal(path), JOURNAL).where("done").agg(F.max_by("through", "written_ns")).first()[0]
