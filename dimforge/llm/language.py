@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.common import table, text_batches
 
 ORDER = 5
+SLICE = 1 << 23  # probabilities (symbols times languages) held at a time
 UNKNOWN = "und"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xBF58476D1CE4E5B9)
@@ -162,15 +163,19 @@ def cross_entropy(models: LanguageModels, texts: list[str], is_letter: np.ndarra
     """Cross-entropy per symbol (nats) of each text in each language, and the
     number of symbols, 0 for texts without a letter."""
     symbols, place, begins = word_symbols(texts, is_letter)
-    total = np.zeros((len(symbols) + 1, len(models.languages)))
-    for a in range(0, len(symbols), 1 << 18):
+    total = np.zeros((len(texts), len(models.languages)))
+    size = max(1 << 10, SLICE // max(1, len(models.languages)))
+    for a in range(0, len(symbols), size):
         # Words that a slice cuts are read from ORDER symbols before it.
-        b, from_ = min(a + (1 << 18), len(symbols)), max(0, a - ORDER)
-        total[a + 1 : b + 1] = _log_probabilities(models, symbols[from_:b], place[from_:b])[a - from_ :]
-    total = np.cumsum(total, axis=0)
+        b, from_ = min(a + size, len(symbols)), max(0, a - ORDER)
+        log_p = _log_probabilities(models, symbols[from_:b], place[from_:b])[a - from_ :]
+        # Only sums are kept, so a long text takes no more memory for more languages.
+        text = np.searchsorted(begins, np.arange(a, b), side="right") - 1
+        first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+        total[text[first]] += np.add.reduceat(log_p, first, axis=0, dtype=np.float64)
     n = np.concatenate([[0], np.cumsum(place > 0)])
     n = np.diff(n[begins])
-    return -np.diff(total[begins], axis=0) / np.maximum(n, 1)[:, None], n
+    return -total / np.maximum(n, 1)[:, None], n
 
 
 def train(samples: dict[str, list[str]]) -> LanguageModels:

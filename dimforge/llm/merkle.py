@@ -1,8 +1,9 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and pieces.
 
 Blank lines part a text into sections, line breaks part a section into
-paragraphs, and a paragraph is cut into pieces of up to PIECE characters.  Each
-node's hash covers its children's, so equal roots mean equal texts, and where
+paragraphs, and a paragraph is cut into pieces, the leaves.  Where a piece ends is
+decided by the characters there, so the pieces after an edit stay as they were.
+Each node's hash covers its children's, so equal roots mean equal texts, and where
 roots differ, the differing branches lead to the edits.
 """
 
@@ -11,32 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE = 24
+# A piece ends with a word whose last letter is one of these (every third of the
+# alphabet, and all beyond ASCII), or after 64 characters.
+PIECES = r"(?s).{0,62}?[adgjmpsvyADGJMPSVY\P{ASCII}][\s\p{P}]|.{1,64}"
 
 
 def tree(text: Column) -> Column:
     """Fingerprint of a text: root, sections, paragraphs and pieces.
 
-    ``paragraphs`` are hashes in order, each with its section's number; ``pieces``
-    are the distinct hashes of all pieces.  A null text counts as empty.
+    ``nodes`` are the sections with their paragraphs' hashes, ``leaves`` the
+    distinct hashes of all pieces.  A null text counts as empty.
     """
     sections = F.split(F.coalesce(text, F.lit("")), r"\n[ \t\r]*\n", -1)
 
-    def section(s: Column, i: Column) -> Column:
-        paragraphs = F.transform(F.split(s, "\n", -1), lambda p: F.sha2(p, 256))
-        return F.struct(
-            F.sha2(F.array_join(paragraphs, ""), 256).alias("hash"),
-            F.transform(paragraphs, lambda h: F.struct(i.alias("section"), h.alias("hash"))).alias("paragraphs"),
-        )
+    def paragraph(p: Column) -> Column:
+        leaves = F.transform(F.regexp_extract_all(p, F.lit(PIECES), 0), lambda x: F.xxhash64(x))
+        return F.struct(F.sha2(F.array_join(leaves.cast("array<string>"), " "), 256).alias("hash"), leaves.alias("leaves"))
+
+    def section(s: Column) -> Column:
+        paragraphs = F.transform(F.split(s, "\n", -1), paragraph)
+        hashes = F.array_join(F.transform(paragraphs, lambda p: p["hash"]), "")
+        return F.struct(F.sha2(hashes, 256).alias("hash"), paragraphs.alias("paragraphs"))
 
     nodes = F.transform(sections, section)
     # The separators are part of the text, so the root covers them as well.
     gaps = F.sha2(F.array_join(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\n[ \t\r]*\n"), 0), "|"), 256)
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r".{1,%d}" % PIECE), 0)
-    return F.struct(
-        nodes.alias("nodes"),
-        gaps.alias("gaps"),
-        F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p))).alias("pieces"),
+    return F.struct(nodes.alias("nodes"), gaps.alias("gaps"))
+
+
+def leaves(node: Column) -> Column:
+    """Distinct hashes of all pieces below a text's root."""
+    return F.array_distinct(
+        F.flatten(F.transform(node["nodes"], lambda s: F.flatten(F.transform(s["paragraphs"], lambda p: p["leaves"]))))
     )
 
 
@@ -45,10 +52,21 @@ def root(node: Column) -> Column:
     return F.sha2(F.concat(F.array_join(F.transform(node["nodes"], lambda s: s["hash"]), ""), node["gaps"]), 256)
 
 
+def summary(node: Column) -> Column:
+    """What the likeness of two texts is told from: root and leaves."""
+    return F.struct(root(node).alias("root"), leaves(node).alias("leaves"))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of pieces that two trees have in common, 0 to 1; 1 if both are empty."""
-    total = F.size(a["pieces"]) + F.size(b["pieces"])
-    return F.when(total == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a["pieces"], b["pieces"])) / total)
+    """Share of leaves that two trees (as summaries) have in common, 0 to 1.
+
+    Equal branches share all of their leaves, so the leaves of the differing ones
+    make the difference.  It is 1 only if the roots are equal: pieces in another
+    order, or other blank lines, take off about as much as one piece does.
+    """
+    total = F.size(a["leaves"]) + F.size(b["leaves"])
+    shared = 2 * F.size(F.array_intersect(a["leaves"], b["leaves"]))
+    return F.when(a["root"] == b["root"], 1.0).when(shared == total, 1 - 2 / (total + 2)).otherwise(shared / total)
 
 
 def edited_paragraphs(a: Column, b: Column) -> Column:
@@ -85,14 +103,21 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         tree(F.col("edited")).alias("changed"),
         tree(F.col("next")).alias("following"),
     )
+    summaries = trees.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.array_min(edited_paragraphs(F.col("own"), F.col("changed"))).alias("first_edit"),
+        *[summary(F.col(c)).alias(c) for c in ("own", "changed", "following")],
+    )
     own, changed = F.col("own"), F.col("changed")
-    return trees.select(
+    return summaries.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        root(own).alias("fingerprint"),
-        root(changed).alias("edited_fingerprint"),
+        own["root"].alias("fingerprint"),
+        changed["root"].alias("edited_fingerprint"),
         likeness(own, changed).alias("near_edited"),
         likeness(own, F.col("following")).alias("near_next"),
-        F.array_min(edited_paragraphs(own, changed)).alias("first_edit"),
+        "first_edit",
     )

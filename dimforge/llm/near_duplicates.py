@@ -8,8 +8,8 @@ are compared on their full sets, and only similarities at or above the threshold
 count as links.  Documents connected by links form a group.
 
 Documents with equal sets are linked through one of them.  Candidates meet in the
-group of the smallest document of their table entry, its center.  A large group
-is cut into blocks, and each block is compared with the center and within itself.
+group of the smallest document of their table entry, its center.  A group of many
+or long documents is cut into blocks, and each block is compared with the center and within itself.
 Members connected to the center that way need no further comparison with each
 other; only the rest are compared with every block.  So a large group of near
 copies costs about one row for each member, no task holds a group whole, and
@@ -31,6 +31,7 @@ from dimforge.llm.common import store, table, text_batches
 HALVES = 7
 PER_KEY = 2
 BLOCK = 250
+SHINGLES = 1 << 22  # distinct shingles of a block, or of one document that has more
 _rng = np.random.default_rng(20)
 BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 MINHASH = _rng.integers(1, 1 << 63, 2 * 16 * PER_KEY, dtype=np.uint64) | np.uint64(1)
@@ -135,12 +136,22 @@ def _candidate_groups(sets: DataFrame, halves: int, block: int) -> DataFrame:
         "table-entries",
     )
     members = store(entries.join(centers, "entry").select("center", "doc_id").distinct(), "candidates")
-    blocks = members.groupBy("center").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    members = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    blocks = members.groupBy("center").agg(_cuts(block).alias("blocks"))
     return members.join(store(blocks, "group-sizes"), "center").select(
-        "center", "doc_id", F.pmod(F.xxhash64("doc_id", "center"), F.col("blocks")).alias("block"), "blocks"
+        "center",
+        "doc_id",
+        "n_shingles",
+        F.pmod(F.xxhash64("doc_id", "center"), F.col("blocks")).alias("block"),
+        "blocks",
     )
 
 
+def _cuts(block: int) -> Column:
+    """Into how many parts to cut a group, so that a task can hold one."""
+    return F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("n_shingles") / SHINGLES))
+
+
 def _linked(percent: int):
     """Compares all sets that meet in one place and returns each document (``a``)
     with the smallest one it is connected to there (``b``, itself if none)."""
@@ -236,7 +247,7 @@ def _links(docs: DataFrame, sets: DataFrame, members: DataFrame, words: int, per
     rest = store(members.filter("blocks > 1").join(apart, ["center", "doc_id"]), "apart-from-center")
     if rest.isEmpty():
         return links
-    parts = store(rest.groupBy("center").agg(F.ceil(F.count("*") / block).alias("parts")), "parts-apart")
+    parts = store(rest.groupBy("center").agg(_cuts(block).alias("parts")), "parts-apart")
     part = F.pmod(F.xxhash64("center", "doc_id"), F.col("parts"))
     across = (
         members.join(parts, "center")
@@ -286,7 +297,7 @@ def near_duplicate_groups(
     sets = store(
         sketches.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")),
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n_shingles")),
         "distinct-sets",
     )
     members = store(_candidate_groups(sets, halves, block), "candidate-groups")
