@@ -122,10 +122,13 @@ def last_held_day(spark: SparkSession, table: str) -> dt.date | None:
 
     As noted when they were written, or else the day the newest arrays reach to.
     """
-    noted = held_through(spark, table)
-    month = None if noted else latest_partition(spark, table, ARRAY_METRICS, "month_start")
+    return held_through(spark, table) or _reach(spark, table)
+
+
+def _reach(spark: SparkSession, table: str) -> dt.date | None:
+    month = latest_partition(spark, table, ARRAY_METRICS, "month_start")
     if month is None:
-        return noted
+        return None
     newest = read_stored(spark, table, ARRAY_METRICS).where((F.col("month_start") == F.lit(month)) & (F.col("metric_name") == METRIC))
     slots = newest.agg(F.max(F.size("metrics_array"))).first()[0]
     return month + (slots - 1) * ONE_DAY if slots else None
@@ -144,8 +147,7 @@ def step_array_metrics(
     Raises ``MissingPeriod`` when the day before isn't stored, unless ``day`` is the
     ``first`` day of data (or the table is empty and ``first`` isn't given).
     """
-    finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS)
-    held = last_held_day(spark, table)
+    held = finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS) or _reach(spark, table)
     if (held and day > held + ONE_DAY) or (not held and first and day > first):
         raise MissingPeriod(f"{table} has no hits of {day - ONE_DAY}, which {day} builds on")
     month = F.col("month_start") == F.lit(day.replace(day=1))
@@ -176,8 +178,7 @@ def loop_array_metrics(spark: SparkSession, events_df: DataFrame, table: str) ->
     first, last = active_day_bounds(events_df)
     if first is None:
         return
-    finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS)
-    held = last_held_day(spark, table)
+    held = finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS) or _reach(spark, table)
     day = held + ONE_DAY if held else first
     while day <= last:
         step_array_metrics(spark, events_df, table, day, first)

@@ -49,13 +49,24 @@ def replace_read_partitions(
     delete_own(spark, copy)
 
 
-def finish_replacements(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-    """Repeat replacements that were cut short; to be called before reading ``path``."""
+def finish_replacements(
+    spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
+) -> dt.date | None:
+    """Repeat replacements that were cut short; to be called before reading ``path``.
+
+    Returns the day up to which the table then holds all data, as last noted.
+    """
     entries = stored_or_empty(spark, _journal(path), JOURNAL)
-    unfinished = entries.groupBy("id", "copy", "through").agg(F.max("done").alias("done")).where(~F.col("done"))
-    for entry in unfinished.collect():
+    by_id = entries.groupBy("id", "copy", "through").agg(F.max("done").alias("done"), F.max("written_ns").alias("at"))
+    held, unfinished = by_id.agg(
+        F.max_by("through", F.when(F.col("done"), F.col("at"))),
+        F.collect_list(F.when(~F.col("done"), F.struct("id", "copy", "through"))),
+    ).first()
+    for entry in unfinished:
         write_partitions(spark.read.schema(schema).parquet(entry.copy), path, partition_by)
         _note(spark, path, entry.id, entry.copy, entry.through, True)
+        held = entry.through
+    return held
 
 
 def note_through(spark: SparkSession, path: str, day: dt.date) -> None:
