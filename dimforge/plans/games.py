@@ -9,7 +9,7 @@ out of the fact and quarantined instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import clock_to_minutes, token_flags
@@ -189,6 +189,34 @@ def game_fact_rollup(spark: SparkSession, data_dir: str, table: str | None = Non
     )
 
 
+def standings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's wins, losses, share of wins and place after every game day of a season.
+
+    Undecided games don't count.  A team appears from its first decided game on, also
+    on days it doesn't play; teams with equal shares have the same place.
+    """
+    decided = games(spark, data_dir).where("home_team_wins in (0, 1)")
+    day = ["season", F.col("game_date_est").alias("game_date")]
+    home = decided.select(*day, F.col("home_team_id").alias("team_id"), F.col("home_team_wins").alias("won"))
+    away = decided.select(*day, F.col("visitor_team_id").alias("team_id"), (1 - F.col("home_team_wins")).alias("won"))
+    results = home.unionByName(away).groupBy("season", "team_id", "game_date").agg(
+        F.sum("won").alias("won"), F.sum(1 - F.col("won")).alias("lost")
+    )
+    # Every team of a season on every game day of that season.
+    days = results.select("season", "game_date").distinct()
+    grid = results.select("season", "team_id").distinct().join(days, "season")
+    so_far = Window.partitionBy("season", "team_id").orderBy("game_date")
+    table = (
+        grid.join(results, ["season", "team_id", "game_date"], "left")
+        .withColumn("wins", F.sum("won").over(so_far))
+        .withColumn("losses", F.sum("lost").over(so_far))
+        .where(F.col("wins").isNotNull())
+        .withColumn("win_share", F.col("wins") / (F.col("wins") + F.col("losses")))
+    )
+    place = F.rank().over(Window.partitionBy("season", "game_date").orderBy(F.col("win_share").desc()))
+    return table.select("season", "game_date", "team_id", "wins", "losses", "win_share", place.alias("place"))
+
+
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One box-score row per game, team and player (no join, no parsing)."""
     return drop_copies(game_details(spark, data_dir), DETAIL_KEY).select(*GAME_DETAILS.fieldNames())
