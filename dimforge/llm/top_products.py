@@ -4,12 +4,15 @@ Vector components become whole numbers, and every binary digit of every
 component a bitmap over the rows of a block.  For a query, the bitmaps are added
 with bitwise operations into the bitmaps of the scores' digits.  The best rows
 are then picked from the highest digit down; rows tied at the boundary go by id.
-Blocks of queries meet blocks of rows, and the best of each block are merged.
+
+The bitmaps of a block are built once and stored.  Queries travel to them in small
+blocks, one after another, and the best rows of each block are merged.  Blocks are
+limited in bytes, so long vectors make blocks of fewer rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,11 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.common import store, table
 
-ROWS = 1 << 16
-QUERIES = 256
+# Bytes of the whole numbers in a block of the index, and in a block of queries.
+INDEX_BYTES = 1 << 25
+QUERY_BYTES = 1 << 17
+# Blocks of queries that one task sends to one block of the index.
+WAVE = 4
 
 
 class BitSlices:
@@ -41,6 +47,20 @@ class BitSlices:
         every[: self.n] = 1
         self.every = np.packbits(every, bitorder="little").view(np.uint64)
 
+    def to_bytes(self) -> bytes:
+        shape = np.array([self.n, self.digits, len(self.least)], np.int64)
+        return b"".join(a.tobytes() for a in (shape, self.least, self.every, self.maps))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> BitSlices:
+        self, words = cls.__new__(cls), np.frombuffer(data, np.int64)
+        self.n, self.digits, length = words[:3].tolist()
+        size = -(-self.n // 64)
+        self.least = words[3 : 3 + length]
+        self.every, maps = np.split(words[3 + length :].view(np.uint64), [size])
+        self.maps = maps.reshape(length, self.digits, size)
+        return self
+
     def scores(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
         """Bitmaps of the digits of every row's score, and what to add to it.
 
@@ -77,12 +97,12 @@ class BitSlices:
             w += 1
         return out, add
 
-    def best(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the ``k`` highest scores; ties to earlier places."""
+    def best(self, query: np.ndarray, k: int, skip: range) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the ``k`` highest scores outside ``skip``; ties to earlier places."""
         digits, add = self.scores(query)
         sure, open_ = np.zeros_like(self.every), self.every.copy()
-        if skip is not None:
-            open_[skip // 64] &= ~(np.uint64(1) << np.uint64(skip % 64))
+        for place in skip:
+            open_[place // 64] &= ~(np.uint64(1) << np.uint64(place % 64))
         for digit in reversed(digits):
             more = sure | (open_ & digit)
             n = int(np.bitwise_count(more).sum())
@@ -104,8 +124,9 @@ class BitSlices:
         return place, score
 
 
-def _blocks(vectors: DataFrame, size: int, rows: int, name: str) -> DataFrame:
-    """Vectors of one length in blocks of about ``size``: length, block, data."""
+def _blocks(vectors: DataFrame, size: int, pack: Callable[[np.ndarray], bytes], name: str) -> DataFrame:
+    """Vectors of one length in blocks of about ``size`` bytes: length, block number,
+    ids in order, and what ``pack`` makes of the values."""
 
     def gather(group: pa.Table) -> pa.Table:
         ids = group["vec_id"].to_numpy()
@@ -115,17 +136,19 @@ def _blocks(vectors: DataFrame, size: int, rows: int, name: str) -> DataFrame:
             {
                 "length": group["length"][:1],
                 name: group["block"][:1],
-                f"{name}_ids": pa.array([ids[order].tobytes()], pa.binary()),
-                f"{name}_values": pa.array([values.astype(np.int64).tobytes()], pa.binary()),
+                "ids": pa.array([ids[order].tobytes()], pa.binary()),
+                "data": pa.array([pack(values.astype(np.int64))], pa.binary()),
             }
         )
 
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-rows // size))))
-    return (
-        vectors.withColumn("block", block)
+    blocks = vectors.groupBy("length").agg(F.ceil(F.count(F.lit(1)) * F.col("length") * 8 / size).alias("blocks"))
+    grouped = (
+        vectors.join(blocks, "length")
+        .select("length", "vec_id", "values", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"))
         .groupBy("length", "block")
-        .applyInArrow(gather, f"length int, {name} long, {name}_ids binary, {name}_values binary")
+        .applyInArrow(gather, f"length int, {name} long, ids binary, data binary")
     )
+    return store(grouped, f"{name}-blocks")
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -133,36 +156,45 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
 
     Both tables have vec_id and whole-number ``values``.  A query is compared with
     all vectors of its length except those of its own id; ties go to the smaller
-    id, and with fewer than ``k`` others all are returned.
+    id, and with fewer than ``k`` others all are returned.  Repeated vectors are
+    vectors of their own; of queries with the same id one counts.
     """
     vectors, queries = (x.withColumn("length", F.size("values")).filter("length > 0") for x in (vectors, queries))
-    n, m = vectors.count(), queries.count()
-    rows = store(_blocks(vectors, ROWS, n, "rows"), "vector-blocks")
-    asked = store(_blocks(queries, QUERIES, m, "asked"), "query-blocks")
-    pairs = (
-        rows.select("length", "rows")
-        .join(asked.select("length", "asked"), "length")
-        .repartition("rows", "asked")
+    index = _blocks(vectors, INDEX_BYTES, lambda values: BitSlices(values).to_bytes(), "index")
+    asked = _blocks(queries.dropDuplicates(["vec_id"]), QUERY_BYTES, np.ndarray.tobytes, "asked").withColumn(
+        "wave", F.floor(F.col("asked") / WAVE)
+    )
+    # A block of the index comes first, then the queries of one wave.
+    place = ["length", "index", "wave", "asked"]
+    waves = asked.select("length", "wave").distinct()
+    first = index.join(waves, "length").withColumn("asked", F.lit(-1).cast("long"))
+    then = asked.join(index.select("length", "index"), "length")
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (
+        first.select(*place, "ids", "data")
+        .unionByName(then.select(*place, "ids", "data"))
+        .repartition(tasks, *place[:3])
+        .sortWithinPartitions(*place)
     )
-    met = pairs.join(rows.hint("merge"), ["length", "rows"]).join(asked.hint("merge"), ["length", "asked"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in range(batch.num_rows):
-                row = {c: batch.column(c)[r] for c in ("length", "rows_ids", "rows_values", "asked_ids", "asked_values")}
-                length = row["length"].as_py()
-                ids, q_ids = (np.frombuffer(row[c].as_buffer(), np.int64) for c in ("rows_ids", "asked_ids"))
-                values, q_values = (
-                    np.frombuffer(row[c].as_buffer(), np.int64).reshape(-1, length) for c in ("rows_values", "asked_values")
+            for length, number, row_ids, data in zip(*(batch[c] for c in ("length", "asked", "ids", "data"))):
+                if number.as_py() < 0:
+                    ids, slices = np.frombuffer(row_ids.as_buffer(), np.int64).copy(), BitSlices.from_bytes(data.as_py())
+                    continue
+                asked_ids = np.frombuffer(row_ids.as_buffer(), np.int64)
+                values = np.frombuffer(data.as_buffer(), np.int64).reshape(-1, length.as_py())
+                own = np.searchsorted(ids, asked_ids), np.searchsorted(ids, asked_ids, "right")
+                found = [slices.best(v, k, range(*at)) for v, *at in zip(values, *own)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(asked_ids, [len(at) for at, _ in found])),
+                        pa.array(np.concatenate([ids[at] for at, _ in found])),
+                        pa.array(np.concatenate([score for _, score in found])),
+                    ],
+                    names=["query_id", "vec_id", "score"],
                 )
-                slices = BitSlices(values)
-                for q, v in zip(q_ids, q_values):
-                    at = int(np.searchsorted(ids, q))
-                    place, score = slices.best(v, k, at if at < len(ids) and ids[at] == q else None)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(place), q)), pa.array(ids[place]), pa.array(score)],
-                        names=["query_id", "vec_id", "score"],
-                    )
 
     found = met.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from dimforge.llm import language, merkle, near_duplicates
+from dimforge.llm import language, merkle, near_duplicates, top_products
 from tests.llm.test_text_operators import WORDS, documents, prose
 
 
@@ -60,3 +60,24 @@ def test_groups_of_long_documents_are_cut(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SHINGLES", 2000)  # five documents
     got = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert [r.component_id for r in sorted(got)] == want
+
+
+def test_blocks_of_long_vectors_hold_fewer_rows_and_are_indexed_once(spark, monkeypatch):
+    stored, store = {}, top_products.store
+    monkeypatch.setattr(top_products, "store", lambda df, name: stored.setdefault(name, store(df, name)))
+    values = np.random.default_rng(4).integers(-99, 99, (2600, 4096))
+    rows = [(i, v.tolist()) for i, v in enumerate(values)]
+    rows += [(1, values[1].tolist()), (9000, [5]), (9001, [-5]), (9001, [-5]), (9002, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    queries = vectors.where("vec_id in (1, 700, 9000, 9001, 9002)")
+    got = {}
+    for r in sorted(top_products.top_products(vectors, queries, 5).collect()):
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in (1, 700):
+        score = np.append(values, values[1:2], axis=0) @ values[q]
+        ids = np.append(np.arange(2600), 1)
+        assert got[q] == [(ids[j], score[j]) for j in np.lexsort([ids, -score]) if ids[j] != q][:5]
+    assert got[9000] == [(9001, -25), (9001, -25)] and got[9001] == [(9000, -25)] and 9002 not in got
+    blocks = [(r.length, r.n) for r in stored["index-blocks"].selectExpr("length", "length(ids) / 8 as n").collect()]
+    assert sum(n for length, n in blocks if length == 4096) == 2601 and len(blocks) == 4
+    assert max(n for _, n in blocks) * 4096 * 8 < 1.2 * top_products.INDEX_BYTES

@@ -201,7 +201,11 @@ def test_fingerprints_tell_texts_apart_and_find_edits(spark):
     assert got[4].fingerprint != got[4].edited_fingerprint
 
 
-def test_top_products_match_brute_force(spark):
+@pytest.mark.parametrize("index_bytes,query_bytes", [(top_products.INDEX_BYTES, top_products.QUERY_BYTES), (3000, 150)])
+def test_top_products_match_brute_force(spark, monkeypatch, index_bytes, query_bytes):
+    monkeypatch.setattr(top_products, "INDEX_BYTES", index_bytes)
+    monkeypatch.setattr(top_products, "QUERY_BYTES", query_bytes)
+    monkeypatch.setattr(top_products, "WAVE", 2)
     rng = np.random.default_rng(2)
     v = rng.normal(0, 0.4, (300, 9)).round(1)
     v[100:160] = v[5]
