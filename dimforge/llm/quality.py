@@ -180,10 +180,11 @@ def held_out(doc_id: str = "doc_id"):
 def fit(
     docs: DataFrame, labels: DataFrame, *, sample: int = 4000, longest: int = 50_000
 ) -> ByteNetwork:
-    """Train on at most ``sample`` labelled documents of up to ``longest`` characters.
+    """Train on at most ``sample`` labelled documents.
 
-    The sample is drawn by a hash of the id, so reruns agree.  Rows without
-    text, without a label, or held out take no part.
+    Of one over ``longest`` characters the network learns from as many, taken in equal
+    parts from its beginning, middle and end.  The sample is drawn by a hash of the id,
+    so reruns agree.  Rows without text, without a label, or held out take no part.
     """
     chosen = (
         labels.filter(F.col("quality").isNotNull() & ~held_out())
@@ -191,11 +192,13 @@ def fit(
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(sample)
     )
+    size, part = F.char_length("text"), longest // 3
+    begins = F.lit(1), F.floor((size - part) / 2).cast("int") + 1, size - part + 1
+    parts = F.concat(*[F.substring("text", at, F.lit(part)) for at in begins])
     rows = (
-        docs.select("doc_id", "text")
-        .filter(F.char_length("text") <= longest)
+        docs.filter("text is not null")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", "text")
+        .select("doc_id", "quality", F.when(size <= longest, F.col("text")).otherwise(parts).alias("text"))
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.text))
