@@ -33,8 +33,12 @@ PERIOD = 133
 # Every difference modulo 133 occurs between two of these.
 COVER = (1, 11, 16, 40, 41, 43, 52, 60, 74, 78, 121, 128)
 SHORT = STRING - PERIOD + 1
-BUCKETS = 64
 PACK = 1 << 20
+# Buckets: at least this many, and one for this number of packs.
+BUCKETS = 64
+PACKS_PER_BUCKET = 16
+# Beyond this many, what a pack sends to a bucket would be smaller than its row.
+MOST_BUCKETS = 1 << 14
 
 _factor = np.uint64(0x9E3779B97F4A7C15)
 _inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -80,6 +84,15 @@ class Pack:
         return at[marks[at + PERIOD] > marks[at]]
 
 
+def bucket_count(packs: int) -> int:
+    """Buckets that hold as many keys as PACKS_PER_BUCKET packs send, up to a quarter of
+    a terabyte of text; then what a bucket holds and their number grow with its root."""
+    even = MOST_BUCKETS * PACKS_PER_BUCKET
+    if packs > even:
+        return math.ceil(MOST_BUCKETS * math.sqrt(packs / even))
+    return max(BUCKETS, math.ceil(packs / PACKS_PER_BUCKET))
+
+
 def _begins(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins among sorted hashes."""
     bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -157,8 +170,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     _packs(docs).write.bucketBy(parts, "pack").option("path", new_location(spark, "text-packs")).saveAsTable(name)
     packs = spark.table(name)
-    # Both what a bucket holds and how many buckets a pack feeds grow with the root of the input.
-    buckets = BUCKETS * max(1, math.ceil(math.sqrt(packs.count() / 1000)))
+    buckets = bucket_count(packs.count())
     keys = "pack long, bucket int, keys binary"
 
     def send(number: int, hashes: np.ndarray, width: int) -> pa.RecordBatch:

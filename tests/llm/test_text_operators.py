@@ -56,7 +56,9 @@ def test_near_duplicates_match_brute_force(spark, block):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("buckets", [repeated_bytes.BUCKETS, 5000])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, buckets):
+    monkeypatch.setattr(repeated_bytes, "BUCKETS", buckets)
     shared = prose(5, 60)
     texts = [*ODD, prose(6, 50) + shared + prose(7, 9), shared[50:330] + "é" * 150, "ab" * 300, prose(8, 80)]
     data = [(t or "").encode() for t in texts]
@@ -86,6 +88,12 @@ def test_a_run_of_one_character_sends_one_key(spark, monkeypatch):
         assert answers.agg(F.sum(F.length("a.flags"))).first()[0] <= 3 * repeated_bytes.BUCKETS, name
 
 
+def test_buckets_keep_their_size_as_texts_grow():
+    held = [packs / repeated_bytes.bucket_count(packs) for packs in (1, 1024, 1025, 30_000, 250_000)]
+    assert max(held) <= repeated_bytes.PACKS_PER_BUCKET
+    assert repeated_bytes.bucket_count(1 << 20) == 2 * repeated_bytes.MOST_BUCKETS
+
+
 def test_difference_cover_holds_every_difference():
     cover = repeated_bytes.COVER
     assert {(a - b) % repeated_bytes.PERIOD for a in cover for b in cover} == set(range(repeated_bytes.PERIOD))
