@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,23 +17,18 @@ def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the first by ``order_by``, then by every other column.
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the first by ``order_by``, then by every other column, NULL last.
 
-    The remaining orderable columns are appended as tie-breakers, so the
-    survivor does not depend on partitioning or arrival order.  NULL keys
-    group together.
+    The remaining orderable columns break ties, so the survivor does not
+    depend on partitioning or arrival order.  NULL keys group together.  Each
+    map task sends one row per key, however many a hot key has.
     """
-    ordered = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    named = {c for c in order_by if isinstance(c, str)}
-    sortable = [
-        F.col(f.name).asc_nulls_last()
-        for f in df.schema.fields
-        if f.name not in keys and f.name not in named
-        and f.dataType.typeName() not in ("map", "binary")
-    ]
-    w = Window.partitionBy(*keys).orderBy(*ordered, *sortable)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    others = [f for f in df.schema.fields if f.name not in keys]
+    ties = [f.name for f in others if f.name not in order_by and f.dataType.typeName() != "map"]
+    place = F.struct(*[c for name in [*order_by, *ties] for c in (F.col(name).isNull(), F.col(name))])
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*[f.name for f in others]), place).alias("_first"))
+    return first.select(*[F.col(c) if c in keys else F.col("_first")[c].alias(c) for c in df.columns])
 
 
 def enrich_details(details: DataFrame, headers: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:

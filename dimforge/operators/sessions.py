@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def slot_of(ts: Column, pause_minutes: int) -> Column:
+    """Which stretch of ``pause_minutes`` of its day a time falls in."""
+    return F.floor((F.hour(ts) * 60 + F.minute(ts)) / pause_minutes)
+
+
 def sessions(
     events: DataFrame, *, key: str, time: str, pause_minutes: int, distinct: str, first: list[str]
 ) -> DataFrame:
@@ -20,11 +25,10 @@ def sessions(
     about 1440 / ``pause_minutes`` for a key and day however many events it has.
     """
     ts = F.col(time)
-    slot = F.floor((F.hour(ts) * 60 + F.minute(ts)) / pause_minutes)
     lead = F.struct(
         ts.alias("ts"), *[c for name in first for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(name))]
     )
-    slots = events.groupBy(key, F.to_date(ts).alias("_day"), slot.alias("_slot")).agg(
+    slots = events.groupBy(key, F.to_date(ts).alias("_day"), slot_of(ts, pause_minutes).alias("_slot")).agg(
         F.min(ts).alias("_start"),
         F.max(ts).alias("_end"),
         F.count(F.lit(1)).alias("_hits"),
@@ -44,3 +48,49 @@ def sessions(
         key, F.col("_lead.ts").alias("session_start"), "session_end", "hits", "distinct_values",
         *[F.col(f"_lead.{name}").alias(name) for name in first],
     )
+
+
+def session_moves(events: DataFrame, *, key: str, time: str, pause_minutes: int, step: str) -> DataFrame:
+    """How often sessions (see :func:`sessions`) went from one value of ``step`` to the
+    next: from_step, to_step, moves.
+
+    from_step is NULL where a session begins and to_step where it ends.  Events without
+    a ``step`` are left out; events at the same time follow each other by its value.
+
+    Equal steps at one time are counted before any shuffle, and the rest is put in order
+    slot by slot.  Only the first and last step of a slot then meet in their key's order,
+    so a key with very many events is spread over its slots.
+    """
+    ts = F.col(time)
+    steps = events.where(F.col(step).isNotNull()).groupBy(
+        key, F.to_date(ts).alias("_day"), slot_of(ts, pause_minutes).alias("_slot"), ts.alias("_ts"), F.col(step).alias("_step")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    in_slot = Window.partitionBy(key, "_day", "_slot").orderBy("_ts", "_step")
+    ordered = steps.select(
+        key, "_ts", "_step", "_n",
+        F.lag("_step").over(in_slot).isNull().alias("_first"),
+        F.lead("_step").over(in_slot).alias("_next"),
+    )
+
+    def moves(target: str, *more: Column) -> Column:
+        """Each step's way on, the ways between its copies, and ``more``."""
+        here = F.col("_step")
+        return F.inline(F.array(move(here, F.col(target), F.lit(1)), move(here, here, F.col("_n") - 1), *more))
+
+    at_edge = F.col("_first") | F.col("_next").isNull()
+    within = ordered.where(~at_edge).select(moves("_next"))
+
+    in_order = Window.partitionBy(key).orderBy("_ts", "_step")
+    pause = F.make_dt_interval(mins=F.lit(pause_minutes))
+    continues = F.coalesce(F.col("_ts") - F.lag("_ts").over(in_order) <= pause, F.lit(False))
+    then = F.when(F.lead("_ts").over(in_order) - F.col("_ts") <= pause, F.lead("_step").over(in_order))
+    edges = ordered.where(at_edge).select(
+        "_step", "_n", (~continues).cast("int").alias("_begins"), F.coalesce("_next", then).alias("_then")
+    )
+    begin = move(F.lit(None).cast("string"), F.col("_step"), F.col("_begins"))
+    found = within.unionByName(edges.select(moves("_then", begin))).where("moves > 0")
+    return found.groupBy("from_step", "to_step").agg(F.sum("moves").alias("moves"))
+
+
+def move(origin: Column, target: Column, times: Column) -> Column:
+    return F.struct(origin.alias("from_step"), target.alias("to_step"), times.cast("long").alias("moves"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimforge.operators.scd import scd2_backfill
 from dimforge.plans import late_seasons as L
 from dimforge.plans import players as P
-from dimforge.plans.stored import PLAYER_SNAPSHOTS, PLAYERS_SCD
+from dimforge.plans.stored import PLAYER_SNAPSHOTS, PLAYERS, PLAYERS_SCD
 from dimforge.sources.tables import read_stored, write_partitions
 from tests.oracle import assert_same, spark_rows, sql_text
 
@@ -48,3 +48,41 @@ def test_late_records_give_what_a_fresh_build_gives(spark, sf0001, scratch):
     before = files(snapshots) | files(versions)
     L.load_late_records(spark, late, snapshots, versions)
     assert files(snapshots) | files(versions) == before
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_records_correct_the_cumulative_dimension(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
+    table = os.path.join(scratch, "players")
+    report = L.players_late_attributes(spark, data_dir, table).collect()
+    recs = P.player_records(spark, data_dir).checkpoint()
+    whole = P.cumulative_dim_backfill(recs, P.PLAYER_SPEC, P.season_bounds(recs)[1])
+    assert spark_rows(read_stored(spark, table, PLAYERS)) == spark_rows(whole.select(*PLAYERS.fieldNames()))
+
+    late = recs.where(F.col("season") == L.LATE_SEASON)
+    players = {r.player_name for r in late.collect()}
+    touched = {(r.player_name, r.current_season) for r in report if r.change != "kept"}
+    assert touched == {(r.player_name, r.current_season) for r in report if r.player_name in players and r.current_season >= L.LATE_SEASON}
+    assert all(r.seasons_after - r.seasons_before == (r.change != "kept") for r in report if r.change != "added")
+
+    before = files(table)
+    L.correct_players(spark, recs, late, table)
+    assert files(table) == before
+
+
+def test_a_late_record_gives_attributes_only_until_the_next_known_value(spark, scratch):
+    table = os.path.join(scratch, "players")
+    fields = "player_name string, season int, gp int, pts float, reb float, ast float, " + ", ".join(
+        f"{a} string" for a in P.PLAYER_SPEC.attributes
+    )
+
+    def record(season, college):
+        return ("A", season, 1, 1.0, 1.0, 1.0, None, college, None, None, None, None)
+
+    on_time = spark.createDataFrame([record(2000, "X"), record(2002, None), record(2003, "Z")], fields)
+    late = spark.createDataFrame([record(2001, "Y")], fields)
+    P.build_players(spark, on_time, table)
+    L.correct_players(spark, on_time.unionByName(late), late, table)
+    got = {r.current_season: r.college for r in read_stored(spark, table, PLAYERS).collect()}
+    assert got == {2000: "X", 2001: "Y", 2002: "Y", 2003: "Z"}
+    L.correct_players(spark, on_time, late.limit(0), table)
