@@ -31,7 +31,7 @@ from dimforge.operators.datelists import (
     datelist_snapshots,
     datelist_step,
 )
-from dimforge.operators.events import counted_events, event_rejects, first_last_per_key
+from dimforge.operators.events import counted_events, event_rejects, first_last_per_key, value_bounds
 from dimforge.plans.stored import ACTIVITY_BITMAPS, USERS_CUMULATED
 from dimforge.functions.bits import any_bit, top_bits_mask
 from dimforge.functions.timefmt import parse_event_time
@@ -86,10 +86,8 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest well-formed event time over all rows."""
-    ts = parse_event_time("event_time")
-    return events(spark, data_dir).agg(
-        F.min(ts).alias("min_event_time"), F.max(ts).alias("max_event_time")
-    )
+    times = events(spark, data_dir).select(parse_event_time("event_time").alias("event_time"))
+    return value_bounds(times, "event_time", names=("min_event_time", "max_event_time"))
 
 
 def user_first_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
