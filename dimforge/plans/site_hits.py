@@ -31,7 +31,7 @@ from dimforge.sources.replacements import finish_replacements, held_through, not
 from dimforge.sources.tables import (
     MissingPeriod, latest_partition, read_stored, stored_or_empty, try_read_stored, write_partitions,
 )
-from dimforge.workspace import new_location
+from dimforge.workspace import new_location, staged
 
 METRIC = "site_hits"
 ONE_DAY = dt.timedelta(days=1)
@@ -150,10 +150,15 @@ def step_array_metrics(
     held = finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS) or _reach(spark, table)
     if (held and day > held + ONE_DAY) or (not held and first and day > first):
         raise MissingPeriod(f"{table} has no hits of {day - ONE_DAY}, which {day} builds on")
+    upsert_day(spark, site_hit_counts(events_df, day, day), table, day, max(day, held or day))
+
+
+def upsert_day(spark: SparkSession, day_counts: DataFrame, table: str, day: dt.date, through: dt.date) -> None:
+    """Write the slot of ``day`` into the stored arrays, which then hold all days ``through``."""
     month = F.col("month_start") == F.lit(day.replace(day=1))
     month_rows = stored_or_empty(spark, table, ARRAY_METRICS).where(month)
-    rows = metric_array_step(month_rows, site_hit_counts(events_df, day, day), day, METRIC)
-    replace_read_partitions(rows, table, PARTITIONS, through=max(day, held or day))
+    rows = metric_array_step(month_rows, day_counts, day, METRIC)
+    replace_read_partitions(rows, table, PARTITIONS, through=through)
 
 
 def array_metrics_step(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -174,15 +179,22 @@ def array_metrics_step(spark: SparkSession, data_dir: str, table: str | None = N
 
 def loop_array_metrics(spark: SparkSession, events_df: DataFrame, table: str) -> None:
     """Daily upserts from the first day of data, in order; after a stop the loop
-    resumes with the day after the last one stored."""
+    resumes with the day after the last one stored.
+
+    The events are counted once, into one partition per day, and each upsert reads
+    its own day's: the log need not be in order of time for that.
+    """
     first, last = active_day_bounds(events_df)
     if first is None:
         return
     held = finish_replacements(spark, table, ARRAY_METRICS, PARTITIONS) or _reach(spark, table)
     day = held + ONE_DAY if held else first
-    while day <= last:
-        step_array_metrics(spark, events_df, table, day, first)
-        day += ONE_DAY
+    if day > last:
+        return
+    with staged(site_hit_counts(events_df, day, last), "daily-counts", ["date"]) as counts:
+        while day <= last:
+            upsert_day(spark, counts.where(F.col("date") == F.lit(day)), table, day, through=day)
+            day += ONE_DAY
 
 
 def array_metrics_loop(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,16 +62,18 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def staged(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """The rows of ``df`` as a copy in the shared folder, deleted on leaving.
 
     For rows that are looked at more than once; see ``sources.replacements`` for
-    jobs that replace the partitions they read.
+    jobs that replace the partitions they read.  With ``partition_by``, a look at
+    some values of those columns reads only their rows.
     """
     spark = df.sparkSession
     path = new_location(spark, f"staged-{name}")
-    df.write.parquet(path)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
     try:
-        yield spark.read.schema(df.schema).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path).select(*df.columns)
     finally:
         delete_own(spark, path)

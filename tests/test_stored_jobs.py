@@ -14,6 +14,7 @@ from dimforge.plans import site_hits as S
 from dimforge.plans.stored import ARRAY_METRICS, FCT_GAME_DETAILS, PLAYERS, USERS_CUMULATED
 from dimforge.sources.tables import read_stored
 from tests.oracle import assert_same, spark_rows, sql_text
+from tests.test_visits import event_log
 
 
 def test_users_cumulated_resumes_after_stop(spark, sf001, scratch):
@@ -57,6 +58,22 @@ def test_array_metrics_loop_resumes(spark, sf001, scratch):
     assert_same(read_stored(spark, table, ARRAY_METRICS), sql_text("array_metrics_loop"), sf001)
 
 
+@pytest.mark.parametrize("loop", [S.loop_array_metrics], ids=lambda loop: loop.__name__)
+def test_daily_loops_read_the_log_once_not_once_a_day(spark, scratch, loop):
+    rows = [("/", None, user, 1, "x", f"2023-01-{day:02d} 10:00:00") for user in range(3) for day in range(1, 9)]
+    event_log(spark, rows).write.parquet(f"{scratch}/log")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    noted = F.udf(counted, "string").asNondeterministic()
+    log = spark.read.parquet(f"{scratch}/log").withColumn("event_time", noted("event_time"))
+    loop(spark, log, f"{scratch}/table")
+    assert read.value <= 3 * len(rows)  # the bounds of the log and the steps, not each of eight days
+
+
 def test_array_metrics_rerun_replaces_same_partitions(spark, sf001, scratch):
     table = os.path.join(scratch, "array_metrics")
     S.array_metrics_backfill(spark, sf001, table)
