@@ -39,6 +39,7 @@ from dimforge.sources.readers import read_table
 from dimforge.sources.tables import (
     MissingPeriod,
     latest_partition,
+    read_partition,
     read_stored,
     resume_point,
     stored_or_empty,
@@ -46,7 +47,7 @@ from dimforge.sources.tables import (
     try_read_stored,
     write_partitions,
 )
-from dimforge.workspace import new_location
+from dimforge.workspace import new_location, staged
 
 # The snapshot day of the activity-bitmap reports and the month they cover.
 SNAPSHOT_DATE = dt.date(2023, 1, 20)
@@ -249,14 +250,22 @@ def seed_snapshot(pairs: DataFrame, table: str, day: dt.date) -> None:
 
 def loop_users_cumulated(spark: SparkSession, events_df: DataFrame, table: str) -> None:
     """Build the table one daily step at a time, each reading the partition
-    the previous step wrote; resumes before the first missing day."""
+    the previous step wrote; resumes before the first missing day.
+
+    The log is searched once for the users of every day, and a step reads two
+    partitions, however long the log and the table are.
+    """
     first, last = active_day_bounds(events_df)
     if first is None:
         return
     day = _resume_day(spark, table, first, last)
-    while day <= last:
-        step_users_cumulated(spark, events_df, table, day, first)
-        day += ONE_DAY
+    with staged(active_pairs(events_df, day, last), "daily-users", ["date_active"]) as pairs:
+        previous = _stored_snapshot(spark, table, day - ONE_DAY)
+        while day <= last:
+            today = pairs.where(F.col("date_active") == F.lit(day))
+            write_partitions(datelist_step(previous, today, day), table, ["date"])
+            previous = read_partition(spark, table, USERS_CUMULATED, "date", day)
+            day += ONE_DAY
 
 
 def users_cumulated_loop(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

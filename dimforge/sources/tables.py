@@ -59,6 +59,12 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_partition(spark: SparkSession, path: str, schema: StructType, column: str, value) -> DataFrame:
+    """One stored partition, read from its own folder: the others aren't even listed."""
+    folder = f"{path.rstrip('/')}/{column}={value}"
+    return spark.read.schema(schema).option("basePath", path).parquet(folder).select(*schema.fieldNames())
+
+
 def try_read_stored(
     spark: SparkSession, path: str, schema: StructType
 ) -> DataFrame | None:

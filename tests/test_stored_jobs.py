@@ -58,7 +58,7 @@ def test_array_metrics_loop_resumes(spark, sf001, scratch):
     assert_same(read_stored(spark, table, ARRAY_METRICS), sql_text("array_metrics_loop"), sf001)
 
 
-@pytest.mark.parametrize("loop", [S.loop_array_metrics], ids=lambda loop: loop.__name__)
+@pytest.mark.parametrize("loop", [S.loop_array_metrics, A.loop_users_cumulated], ids=lambda loop: loop.__name__)
 def test_daily_loops_read_the_log_once_not_once_a_day(spark, scratch, loop):
     rows = [("/", None, user, 1, "x", f"2023-01-{day:02d} 10:00:00") for user in range(3) for day in range(1, 9)]
     event_log(spark, rows).write.parquet(f"{scratch}/log")
