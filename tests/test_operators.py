@@ -19,7 +19,7 @@ from dimforge.operators.cumulative import (
 )
 from dimforge.operators.datelists import datelist_snapshots, datelist_step
 from dimforge.operators.events import counted_events
-from dimforge.operators.facts import dedup_keep_first, primary_key_violations
+from dimforge.operators.facts import dedup_keep_first, near_smallest, primary_key_violations
 from dimforge.operators.metric_arrays import metric_array_backfill, metric_array_step, sum_metric_arrays, upsert
 from dimforge.operators.scd import scd2_backfill, scd2_incremental
 from dimforge.operators.tables import conform_schema
@@ -157,6 +157,14 @@ def test_dedup_keep_first_is_deterministic(spark):
         assert got == sorted([(1, "x", 1), (None, "a", 2)], key=repr)
 
 
+def test_rows_far_from_first_are_left_out_before_they_are_sorted(spark):
+    df = spark.range(20_000).selectExpr("nullif(id % 50, 0) AS k", "if(id % 50 = 1, NULL, id div 50) AS o", "id AS v")
+    near = [r.v for r in near_smallest(df, ["k"], "o").collect()]
+    assert set(range(50)) <= set(near)
+    assert len(near) < 50 + 400 + 100  # key 1 has no other value than NULL, so all its 400 rows stay
+    assert sorted(r.v for r in dedup_keep_first(df, ["k"], ["o"]).collect()) == list(range(50))
+
+
 def test_primary_key_violations_include_nulls(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 3)], "a int, b int")
     got = sorted(map(tuple, primary_key_violations(df, ["a", "b"]).collect()), key=repr)
