@@ -20,36 +20,49 @@ def sessions(
     A session ends before a pause of more than ``pause_minutes``.  Among several first
     events the smallest values count, NULL last.
 
-    Two events in the same slot of ``pause_minutes`` always share a session, so events
-    are summed up by slot first, before any shuffle.  Only slots are then put in order,
-    about 1440 / ``pause_minutes`` for a key and day however many events it has.
+    Events are shuffled once, by key and day, so a busy key is spread over its days.
+    Only sessions near midnight then meet those of the days beside theirs.
     """
     ts = F.col(time)
+    pause = F.make_dt_interval(mins=F.lit(pause_minutes))
+    hits = events.select(
+        key, F.to_date(ts).alias("_day"), ts.alias("_start"), ts.alias("_end"), *[F.col(c) for c in dict.fromkeys([distinct, *first])]
+    )
     lead = F.struct(
-        ts.alias("ts"), *[c for name in first for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(name))]
+        F.col("_start").alias("ts"),
+        *[c for name in first for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name).alias(name))],
     )
-    slots = events.groupBy(key, F.to_date(ts).alias("_day"), slot_of(ts, pause_minutes).alias("_slot")).agg(
-        F.min(ts).alias("_start"),
-        F.max(ts).alias("_end"),
-        F.count(F.lit(1)).alias("_hits"),
+    of_day = numbered(hits, [key, "_day"], pause).groupBy(key, "_day", "_session").agg(
+        F.min("_start").alias("_start"),
+        F.max("_end").alias("_end"),
+        F.count(F.lit(1)).alias("hits"),
         F.collect_set(distinct).alias("_values"),
         F.min(lead).alias("_lead"),
     )
-    in_order = Window.partitionBy(key).orderBy("_start")
-    paused = F.col("_start") - F.lag("_end").over(in_order) > F.make_dt_interval(mins=F.lit(pause_minutes))
-    opens = F.coalesce(paused, F.lit(True))
-    numbered = slots.withColumn("_opens", opens.cast("long")).withColumn("_session", F.sum("_opens").over(in_order))
-    return numbered.groupBy(key, "_session").agg(
+    moved = (F.to_date(F.col("_start") - pause) != F.col("_day")) | (F.to_date(F.col("_end") + pause) != F.col("_day"))
+    # Never NULL, so that neither use below adds a filter to the events and both share their shuffle.
+    near_midnight = F.coalesce(moved, F.lit(True))
+    across = numbered(of_day.where(near_midnight).drop("_session"), [key], pause).groupBy(key, "_session").agg(
+        F.max("_end").alias("_end"),
+        F.sum("hits").alias("hits"),
+        F.array_distinct(F.flatten(F.collect_list("_values"))).alias("_values"),
         F.min("_lead").alias("_lead"),
-        F.max("_end").alias("session_end"),
-        F.sum("_hits").alias("hits"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_values")))).cast("long").alias("distinct_values"),
-    ).select(
-        key, F.col("_lead.ts").alias("session_start"), "session_end", "hits", "distinct_values",
+    )
+    columns = [key, "_end", "hits", "_values", "_lead"]
+    return of_day.where(~near_midnight).select(*columns).unionByName(across.select(*columns)).select(
+        key, F.col("_lead.ts").alias("session_start"), F.col("_end").alias("session_end"), "hits",
+        F.size("_values").cast("long").alias("distinct_values"),
         *[F.col(f"_lead.{name}").alias(name) for name in first],
     )
 
 
+def numbered(spans: DataFrame, within: list[str], pause: Column) -> DataFrame:
+    """Adds ``_session``, which grows after each ``pause`` between spans of time (_start, _end)."""
+    in_order = Window.partitionBy(*within).orderBy("_start")
+    opens = F.coalesce(F.col("_start") - F.lag("_end").over(in_order) > pause, F.lit(True))
+    return spans.withColumn("_opens", opens.cast("long")).withColumn("_session", F.sum("_opens").over(in_order))
+
+
 def session_moves(events: DataFrame, *, key: str, time: str, pause_minutes: int, step: str) -> DataFrame:
     """How often sessions (see :func:`sessions`) went from one value of ``step`` to the
     next: from_step, to_step, moves.

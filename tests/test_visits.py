@@ -1,6 +1,7 @@
 """Visits, the churn forecast and league tables, against SQL and on small rows."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,24 @@ def test_only_a_pause_over_thirty_minutes_ends_a_visit(spark, scratch):
     assert (second.hits, second.session_start) == (1, dt.datetime(2023, 1, 2, 0, 40, 0, 1))
 
 
+def test_a_visit_may_last_for_days_and_a_hit_at_midnight_joins_it(spark, scratch):
+    start = dt.datetime(2023, 1, 1, 23, 30)
+    times = [start + dt.timedelta(minutes=30 * n) for n in range(100)] + [dt.datetime(2023, 1, 5, 0, 30), dt.datetime(2023, 1, 5, 12)]
+    rows = [(f"/{n}", None, 1, 1, f"host{n % 3}", str(t)) for n, t in enumerate(times)]
+    event_log(spark, rows).write.parquet(f"{scratch}/web_events.parquet")
+    found = visits.web_sessions(spark, scratch).orderBy("session_start").collect()
+    assert [(r.session_start, r.session_end, r.hits, r.hosts, r.entry_url) for r in found] == [
+        (start, times[99], 100, 3, "/0"), (times[100], times[100], 1, 1, "/100"), (times[101], times[101], 1, 1, "/101"),
+    ]
+
+
+def test_only_visits_near_midnight_are_shuffled_by_user_alone(spark, scratch, capsys):
+    event_log(spark, []).write.parquet(f"{scratch}/web_events.parquet")
+    visits.web_sessions(spark, scratch).explain()
+    below = re.split(r"hashpartitioning\(user_id#\d+, \d+\)", capsys.readouterr().out)[1:]
+    assert below and all("Filter" in part.split("Exchange")[0] for part in below)
+
+
 def forecast(spark, events, folder):
     events.write.parquet(f"{folder}/web_events.parquet")
     return {r.user_id: r for r in visits.user_churn_forecast(spark, folder).collect()}
