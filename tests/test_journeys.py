@@ -33,6 +33,14 @@ def test_moves_run_on_across_slots_and_midnight_and_count_copies(spark, scratch)
     }
 
 
+@pytest.mark.parametrize("job", JOBS[:2], ids=lambda job: job.__name__)
+def test_later_hits_are_left_out_before_first_ones_are_picked(spark, scratch, capsys, job):
+    event_log(spark, []).write.parquet(f"{scratch}/web_events.parquet")
+    job(spark, scratch).explain()
+    picked = capsys.readouterr().out.split("partial_min_by(")[1]
+    assert "BroadcastHashJoin" in picked.split("Scan parquet")[0]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_an_empty_log_gives_no_rows(spark, scratch, job):
     event_log(spark, []).write.parquet(f"{scratch}/web_events.parquet")
