@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.timefmt import day_range_predicate, parse_event_time
@@ -63,3 +63,39 @@ def first_last_per_key(
         F.max(ts).alias("last_event_time"),
         F.count(F.lit(1)).alias("events"),
     )
+
+
+def first_and_next_day(events: DataFrame, *, key: str = "user_id", day: str = "event_date", within: int = 28) -> DataFrame:
+    """Per key its first day (``first_day``) and the next other one (``next_day``).
+
+    ``next_day`` is NULL if it comes more than ``within`` days after the first.  The days
+    of each key are bits, one number for each period of ``within`` days, so they are never
+    listed or sorted.  The next day lies in the first period or in the one after it; one of
+    these has an even number and the other an odd one, so the smallest day of each kind is enough.
+    """
+    if not 1 <= within <= 62:
+        raise ValueError("within must be between 1 and 62")
+    number, period, bits = F.unix_date(day), F.col("_period"), F.col("_bits")
+    start = F.floor(number / within) * within
+    one = F.lit(1).cast("bigint")
+    periods = events.groupBy(key, start.alias("_period")).agg(
+        F.bit_or(F.call_function("shiftleft", one, (number - start).cast("int"))).alias("_bits")
+    )
+
+    def smallest(of: Column) -> Column:
+        return F.when(of != 0, period + F.bit_count(of.bitwiseAND(-of) - 1))
+
+    odd = F.pmod(period / within, F.lit(2)) == 1
+    found = periods.groupBy(key).agg(
+        F.min(F.when(~odd, smallest(bits))).alias("_even"),
+        F.min(F.when(odd, smallest(bits))).alias("_odd"),
+        F.min(smallest(bits.bitwiseAND(bits - 1))).alias("_second"),
+    )
+    first = F.least("_even", "_odd")
+    other = F.when(F.col("_even") != F.col("_odd"), F.greatest("_even", "_odd"))
+    following = F.least(other, "_second")
+    return found.select(
+        key,
+        F.date_from_unix_date(first.cast("int")).alias("first_day"),
+        F.date_from_unix_date(F.when(following - first <= within, following).cast("int")).alias("next_day"),
+    )

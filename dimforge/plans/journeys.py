@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.operators.events import counted_events
+from dimforge.operators.events import counted_events, first_and_next_day
 from dimforge.operators.facts import dedup_keep_first
 from dimforge.operators.sessions import session_moves
-from dimforge.plans.activity import active_day_bounds, active_pairs, events
+from dimforge.plans.activity import active_day_bounds, events
 from dimforge.plans.visits import PAUSE_MINUTES
 
 # Days after a user's first one within which a return counts.
@@ -36,12 +36,12 @@ def acquisition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     log = events(spark, data_dir)
     newest = active_day_bounds(log)[1]
     # A user's second active day says whether they returned within any number of days.
-    days = active_pairs(log, as_text=False).groupBy("user_id").agg(F.array_sort(F.collect_list("date_active")).alias("_days"))
+    days = first_and_next_day(counted_events(log), within=max(RETURN_DAYS))
     users = user_first_touch(spark, data_dir).join(days, "user_id").select(
         "host",
         F.nullif(F.regexp_extract("referrer", r"^[a-z]+://([^/?#:]+)", 1), F.lit("")).alias("referrer_host"),
-        F.datediff(F.lit(newest).cast("date"), F.get("_days", F.lit(0))).alias("_followed"),
-        F.datediff(F.get("_days", F.lit(1)), F.get("_days", F.lit(0))).alias("_returned"),
+        F.datediff(F.lit(newest).cast("date"), "first_day").alias("_followed"),
+        F.datediff("next_day", "first_day").alias("_returned"),
     )
     counts = [F.count(F.lit(1)).alias("new_users")]
     for n in RETURN_DAYS:

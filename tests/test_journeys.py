@@ -41,6 +41,12 @@ def test_later_hits_are_left_out_before_first_ones_are_picked(spark, scratch, ca
     assert "BroadcastHashJoin" in picked.split("Scan parquet")[0]
 
 
+def test_active_days_are_neither_listed_nor_sorted(spark, scratch, capsys):
+    event_log(spark, []).write.parquet(f"{scratch}/web_events.parquet")
+    journeys.acquisition_retention(spark, scratch).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_an_empty_log_gives_no_rows(spark, scratch, job):
     event_log(spark, []).write.parquet(f"{scratch}/web_events.parquet")

@@ -2,6 +2,7 @@
 boundary ages).  Expected values are worked out by hand."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -18,7 +19,7 @@ from dimforge.operators.cumulative import (
     first_last_ratio,
 )
 from dimforge.operators.datelists import datelist_snapshots, datelist_step
-from dimforge.operators.events import counted_events
+from dimforge.operators.events import counted_events, first_and_next_day
 from dimforge.operators.facts import dedup_keep_first, near_smallest, primary_key_violations
 from dimforge.operators.metric_arrays import metric_array_backfill, metric_array_step, sum_metric_arrays, upsert
 from dimforge.operators.scd import scd2_backfill, scd2_incremental
@@ -165,6 +166,19 @@ def test_rows_far_from_first_are_left_out_before_they_are_sorted(spark):
     assert sorted(r.v for r in dedup_keep_first(df, ["k"], ["o"]).collect()) == list(range(50))
 
 
+@pytest.mark.parametrize("within", [1, 7, 28, 62])
+def test_first_and_next_day_match_sorted_days(spark, within):
+    draw = random.Random(within)
+    start = dt.date(1969, 11, 1)  # days before and after 1970
+    rows = [(k, start + dt.timedelta(days=draw.randrange(150))) for k in range(300) for _ in range(1 + k % 9)]
+    want = {}
+    for k in range(300):
+        first, *later = sorted({d for key, d in rows if key == k})
+        want[k] = (first, later[0] if later and (later[0] - first).days <= within else None)
+    df = spark.createDataFrame(rows, "user_id int, event_date date")
+    assert {r[0]: (r[1], r[2]) for r in first_and_next_day(df, within=within).collect()} == want
+
+
 def test_primary_key_violations_include_nulls(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 3)], "a int, b int")
     got = sorted(map(tuple, primary_key_violations(df, ["a", "b"]).collect()), key=repr)
